@@ -26,26 +26,44 @@ def clipped(clean: DataFrame, membership: DataFrame) -> DataFrame:
     return clean.join(membership, ["x", "y"]).select("station_id", "family", "date", "x", "y", "value")
 
 
-def family_stats(clip: DataFrame) -> DataFrame:
-    """Per station, date and family: mean and 5/25/75/95 % quantiles over cells with values."""
-    quant = F.percentile("value", F.array(*[F.lit(q) for q in QUANTILES]))
-    return (clip.groupBy("station_id", "date", "family")
-            .agg(F.avg("value").alias("_mean"), quant.alias("_q")))
-
-
-def _pivot_stats(stats: DataFrame) -> DataFrame:
-    cols = []
+def weather_stats(clean: DataFrame, membership: DataFrame) -> DataFrame:
+    """Daily spatial statistics of every family, one row per station and grid date.
+
+    Per family: mean and the 5/25/75/95 % quantiles, interpolating linearly
+    between order statistics, over the member cells with a value.  The
+    clipped rows are shuffled once on (station, date); the ranking window
+    (station, date, family) and the final aggregate on (station, date) both
+    reuse that partitioning, and every quantile is two conditional picks in
+    one code-generated hash aggregate, so no group is buffered as an object.
+    """
+    clip = clipped(clean, membership).repartition("station_id", "date")
+    by_family = Window.partitionBy("station_id", "date", "family")
+    ranked = clip.select(
+        "station_id", "date", "family", "value",
+        F.row_number().over(by_family.orderBy(F.col("value").asc_nulls_last())).alias("_rn"),
+        F.count("value").over(by_family).alias("_n"))
+    aggs = []
     for fam in FAMILIES:
         is_f = F.col("family") == fam
-        cols.append(F.max(F.when(is_f, F.col("_mean"))).alias(fam))
-        for i, suffix in enumerate(STAT_SUFFIXES[1:]):
-            cols.append(F.max(F.when(is_f, F.col("_q")[i])).cast("double").alias(fam + suffix))
-    return stats.groupBy("station_id", "date").agg(*cols)
-
-
-def weather_stats(clean: DataFrame, membership: DataFrame) -> DataFrame:
-    """Daily spatial statistics of every family, one row per station and grid date."""
-    return _pivot_stats(family_stats(clipped(clean, membership)))
+        aggs.append(F.avg(F.when(is_f, F.col("value"))).alias(fam))
+        aggs.append(F.max(F.when(is_f, F.col("_n"))).alias(f"_n_{fam}"))
+        for i, q in enumerate(QUANTILES):
+            pos = (F.col("_n") - 1) * F.lit(q)
+            lo = F.floor(pos) + 1
+            aggs.append(F.max(F.when(is_f & (F.col("_rn") == lo), F.col("value"))).alias(f"_lo_{fam}{i}"))
+            aggs.append(F.max(F.when(is_f & (F.col("_rn") == lo + 1), F.col("value"))).alias(f"_hi_{fam}{i}"))
+    stats = ranked.groupBy("station_id", "date").agg(*aggs)
+    out = []
+    for fam in FAMILIES:
+        out.append(F.col(fam))
+        n = F.col(f"_n_{fam}")
+        for i, (q, suffix) in enumerate(zip(QUANTILES, STAT_SUFFIXES[1:])):
+            pos = (n - 1) * F.lit(q)
+            frac = pos - F.floor(pos)
+            lo_v, hi_v = F.col(f"_lo_{fam}{i}"), F.col(f"_hi_{fam}{i}")
+            value = F.when(frac == 0, lo_v).otherwise((F.lit(1.0) - frac) * lo_v + frac * hi_v)
+            out.append(F.when(n > 0, value).cast("double").alias(fam + suffix))
+    return stats.select("station_id", "date", *out)
 
 
 def daily_input(clean: DataFrame, membership: DataFrame, discharge: DataFrame) -> DataFrame:

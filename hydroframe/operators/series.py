@@ -5,11 +5,13 @@ on ``station_id`` serves every rolling and lag expression of a job; a
 station's partition holds one row per day of its record.
 
 Lags count calendar days, not rows: the block ``k`` of date ``d`` is the row
-dated exactly ``d - k * t_unit``.  That is a range frame of width zero
-(``rangeBetween(-k*t, -k*t)`` over the day number), which Spark evaluates in
-the same sorted pass as the other frames, with no calendar fill and no
-self-join.  The 20 daily columns travel as one array so each lag is a single
-window expression.
+dated exactly ``d - k * t_unit``.  Rolling happens first, over the rows as
+they are; then each station's record is made dense by adding one null row
+per absent day (generated from the gaps themselves, so only the missing days
+are created and no date spine is joined), and every lag becomes a plain
+``lag`` by a fixed number of rows, which Spark computes for all lags in one
+sorted pass.  The 20 daily columns travel as one array so each lag is a
+single window expression.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ SUM_FAMILIES = ("P", "E")
 
 BY_STATION = Window.partitionBy("station_id")
 BY_STATION_DATE = BY_STATION.orderBy("date")
-BY_STATION_DAY = BY_STATION.orderBy(F.unix_date("date"))
 
 
 def family_columns(families=FAMILIES) -> list[str]:
@@ -46,30 +47,64 @@ def rolling_block_stats(daily_input: DataFrame, t_unit: int = 10, q_window: int
                               trailing_mean("Q", q_window, BY_STATION_DATE).alias("Q"))
 
 
-def block_at(value: Column, days_back: int) -> Column:
-    """``value`` of the same station's row dated exactly ``days_back`` days earlier."""
-    return F.first(value).over(BY_STATION_DAY.rangeBetween(-days_back, -days_back))
+def fill_calendar(rows: DataFrame) -> DataFrame:
+    """``rows`` plus one row per absent day between a station's first and last date.
+
+    Added rows carry nulls in every other column and ``_real`` false.  Only the
+    (station_id, date) keys pass through the gap-finding window, so the extra
+    shuffle moves keys, not values.
+    """
+    keys = rows.select("station_id", "date", F.lead("date").over(BY_STATION_DATE).alias("_next"))
+    missing = (keys.filter(F.datediff("_next", "date") > 1)
+               .select("station_id",
+                       F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("date")))
+    fields = {f.name: f.dataType for f in rows.schema.fields}
+    filler = missing.select("station_id", "date", *[
+        F.lit(None).cast(fields[c]).alias(c) for c in rows.columns if c not in ("station_id", "date")])
+    return (rows.withColumn("_real", F.lit(True))
+            .unionByName(filler.withColumn("_real", F.lit(False))))
 
 
 def lagged_blocks(rolled: DataFrame, columns: list[str], t_unit: int, lags: list[int],
                   extra: list[Column] | None = None) -> DataFrame:
-    """Adds ``_blocks``: for each lag ``k`` in ``lags`` the array of ``columns`` at ``d - k*t_unit``."""
-    vec = F.array(*[F.col(c) for c in columns])
-    blocks = F.array(*[vec if k == 0 else block_at(vec, k * t_unit) for k in lags])
-    return rolled.select("station_id", "date", *(extra or []), blocks.alias("_blocks"))
+    """Adds ``_blocks`` and ``_oks``, one entry per lag ``k`` in ``lags``.
+
+    ``_blocks[i]`` is the array of ``columns`` on the row dated
+    ``d - lags[i] * t_unit`` (null if no such row); ``_oks[i]`` is true when
+    that row exists and all its ``columns`` are non-null.  Output has one row
+    per input row.
+    """
+    ok = F.lit(True)
+    for c in columns:
+        ok = ok & F.col(c).isNotNull()
+    vec = F.array(*[F.col(c) for c in columns]).alias("_vec")
+    base = rolled.select("station_id", "date", *(extra or []), vec, ok.alias("_ok"))
+    kept = [c for c in base.columns if c not in ("_vec", "_ok")]
+    dense = fill_calendar(base)
 
+    def at(col: str, k: int) -> Column:
+        return F.col(col) if k == 0 else F.lag(col, k * t_unit).over(BY_STATION_DATE)
 
-def _interleave(n_cols: int, n_lags: int) -> Column:
-    """Flatten ``_blocks`` (lag-major, newest lag first) to column-major, oldest lag first."""
-    total = n_cols * n_lags
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(total - 1)),
-        lambda i: F.element_at(F.element_at(F.col("_blocks"), F.lit(n_lags) - i % n_lags),
-                               (F.floor(i / n_lags) + 1).cast("int")))
+    return (dense.select(*kept, "_real",
+                         F.array(*[at("_vec", k) for k in lags]).alias("_blocks"),
+                         F.array(*[at("_ok", k) for k in lags]).alias("_oks"))
+            .filter("_real").drop("_real"))
 
 
-def all_present(arr: Column) -> Column:
-    return F.coalesce(F.forall(arr, lambda x: x.isNotNull()), F.lit(False))
+def all_true(flags: Column) -> Column:
+    """True when no flag is false or null."""
+    return F.coalesce(~F.array_contains(flags, F.lit(False)), F.lit(False))
+
+
+def column_major(blocks: Column, n_lags: int) -> Column:
+    """Flatten ``n_lags`` block vectors (oldest first) to column-major order.
+
+    ``arrays_zip`` transposes the blocks into one struct per column, holding
+    that column's value at every lag; each struct becomes an array and the
+    arrays are concatenated.
+    """
+    zipped = F.arrays_zip(*[F.element_at(blocks, i + 1) for i in range(n_lags)])
+    return F.flatten(F.transform(zipped, lambda s: F.array(*[s[str(i)] for i in range(n_lags)])))
 
 
 def feature_matrix(rolled: DataFrame, t_unit: int = 10, t_length: int = 36) -> DataFrame:
@@ -78,11 +113,11 @@ def feature_matrix(rolled: DataFrame, t_unit: int = 10, t_length: int = 36) -> D
     Features run family (T, S, P, E), then statistic (mean, 5, 25, 75, 95),
     then lag from ``t_length - 1`` down to 0.  Rows with any null are dropped.
     """
-    lagged = lagged_blocks(rolled, DAILY_COLUMNS, t_unit, list(range(t_length)),
+    lagged = lagged_blocks(rolled, DAILY_COLUMNS, t_unit, list(range(t_length - 1, -1, -1)),
                            [F.col("Q").alias("target")])
-    feats = _interleave(len(DAILY_COLUMNS), t_length)
-    return (lagged.select("station_id", "date", "target", feats.alias("features"))
-            .filter(F.col("target").isNotNull() & all_present(F.col("features"))))
+    return (lagged.filter(F.col("target").isNotNull() & all_true(F.col("_oks")))
+            .select("station_id", "date", "target",
+                    column_major(F.col("_blocks"), t_length).alias("features")))
 
 
 def direct_lead_matrix(daily_input: DataFrame, t_unit: int = 10, t_length: int = 36,
@@ -93,15 +128,17 @@ def direct_lead_matrix(daily_input: DataFrame, t_unit: int = 10, t_length: int =
     """
     cols = family_columns(("T", "P", "E"))
     rolled = rolling_block_stats(daily_input, t_unit, q_window=t_unit)
-    lagged = lagged_blocks(rolled, cols, t_unit, list(range(t_length + max(leads))),
+    n = t_length + max(leads)
+    # Lags oldest first: position i holds lag n - 1 - i, so lead L keeps the
+    # t_length positions ending just before the newest L lags.
+    lagged = lagged_blocks(rolled, cols, t_unit, list(range(n - 1, -1, -1)),
                            [F.col("Q").alias("target")])
     lead = F.explode(F.array(*[F.lit(x) for x in leads])).alias("lead")
-    # Keep lags lead .. lead + t_length - 1 (newest first), then interleave.
-    kept = lagged.select("station_id", "date", lead, "target", "_blocks") \
-        .withColumn("_blocks", F.slice("_blocks", F.col("lead") + 1, F.lit(t_length)))
-    feats = _interleave(len(cols), t_length)
-    return (kept.select("station_id", "date", F.col("lead").cast("int"), "target", feats.alias("features"))
-            .filter(F.col("target").isNotNull() & all_present(F.col("features"))))
+    start = F.lit(n - t_length + 1) - F.col("lead")
+    kept = (lagged.filter(F.col("target").isNotNull()).select("station_id", "date", "target", "_blocks", "_oks", lead)
+            .filter(all_true(F.slice("_oks", start, F.lit(t_length)))))
+    return kept.select("station_id", "date", F.col("lead").cast("int"), "target",
+                       column_major(F.slice("_blocks", start, F.lit(t_length)), t_length).alias("features"))
 
 
 def month_end_rows(df: DataFrame) -> DataFrame:
