@@ -15,3 +15,11 @@ Subpackages:
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Grouped Python tasks (model fitting and scoring) ship the library's functions
+# to the workers by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
