@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from hydroframe.functions.calendar import doy
 
-BY_STATION_DATE = Window.partitionBy("station_id").orderBy("date")
 
 
-def trailing_mean(col: str, n: int, window: Window = BY_STATION_DATE):
+def by_station_date() -> Window:
+    """Rows of one station in date order (a window spec needs an active session)."""
+    return Window.partitionBy("station_id").orderBy("date")
+
+
+def trailing_mean(col: str, n: int, window: Window | None = None):
     """Mean of the last ``n`` rows (not days); null unless all ``n`` rows exist and are non-null."""
-    frame = window.rowsBetween(1 - n, 0)
+    frame = (window or by_station_date()).rowsBetween(1 - n, 0)
     return F.when(F.count(col).over(frame) == n, F.avg(col).over(frame))
 
 
-def trailing_sum(col: str, n: int, window: Window = BY_STATION_DATE):
+def trailing_sum(col: str, n: int, window: Window | None = None):
     """Sum of the last ``n`` rows; null unless all ``n`` rows exist and are non-null."""
-    frame = window.rowsBetween(1 - n, 0)
+    frame = (window or by_station_date()).rowsBetween(1 - n, 0)
     return F.when(F.count(col).over(frame) == n, F.sum(col).over(frame))
 
 
@@ -63,7 +67,7 @@ def resample_monthly(daily: DataFrame) -> DataFrame:
 
 def record_gaps(daily: DataFrame) -> DataFrame:
     """First and last day, days present, days missing in between and the longest run of missing days."""
-    gap = F.datediff("date", F.lag("date").over(BY_STATION_DATE)) - 1
+    gap = F.datediff("date", F.lag("date").over(by_station_date())) - 1
     return (daily.select("station_id", "date", gap.alias("_gap"))
             .groupBy("station_id")
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
@@ -81,8 +85,8 @@ def interpolate_gaps(daily: DataFrame) -> DataFrame:
     present days around them.  Only the missing days are generated (from each
     present day to the next), so no date spine is joined back.
     """
-    nxt_date = F.lead("date").over(BY_STATION_DATE)
-    nxt_q = F.lead("q").over(BY_STATION_DATE)
+    nxt_date = F.lead("date").over(by_station_date())
+    nxt_q = F.lead("q").over(by_station_date())
     base = daily.select("station_id", "date", "q", nxt_date.alias("_nd"), nxt_q.alias("_nq"))
     present = base.select("station_id", "date", "q", F.lit(False).alias("filled"))
     gaps = (base.filter(F.datediff("_nd", "date") > 1)

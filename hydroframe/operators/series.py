@@ -19,14 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydroframe.operators.discharge import trailing_mean, trailing_sum
+from hydroframe.operators.discharge import by_station_date, trailing_mean, trailing_sum
 from hydroframe.schemas import DAILY_COLUMNS, FAMILIES, STAT_SUFFIXES
 
 Q_WINDOW = 30
 SUM_FAMILIES = ("P", "E")
 
-BY_STATION = Window.partitionBy("station_id")
-BY_STATION_DATE = BY_STATION.orderBy("date")
 
 
 def family_columns(families=FAMILIES) -> list[str]:
@@ -42,9 +40,9 @@ def rolling_block_stats(daily_input: DataFrame, t_unit: int = 10, q_window: int
     rolled = []
     for col in DAILY_COLUMNS:
         fn = trailing_sum if col[0] in SUM_FAMILIES else trailing_mean
-        rolled.append(fn(col, t_unit, BY_STATION_DATE).alias(col))
+        rolled.append(fn(col, t_unit, by_station_date()).alias(col))
     return daily_input.select("station_id", "date", *rolled,
-                              trailing_mean("Q", q_window, BY_STATION_DATE).alias("Q"))
+                              trailing_mean("Q", q_window, by_station_date()).alias("Q"))
 
 
 def fill_calendar(rows: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def fill_calendar(rows: DataFrame) -> DataFrame:
     (station_id, date) keys pass through the gap-finding window, so the extra
     shuffle moves keys, not values.
     """
-    keys = rows.select("station_id", "date", F.lead("date").over(BY_STATION_DATE).alias("_next"))
+    keys = rows.select("station_id", "date", F.lead("date").over(by_station_date()).alias("_next"))
     missing = (keys.filter(F.datediff("_next", "date") > 1)
                .select("station_id",
                        F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("date")))
@@ -83,7 +81,7 @@ def lagged_blocks(rolled: DataFrame, columns: list[str], t_unit: int, lags: list
     dense = fill_calendar(base)
 
     def at(col: str, k: int) -> Column:
-        return F.col(col) if k == 0 else F.lag(col, k * t_unit).over(BY_STATION_DATE)
+        return F.col(col) if k == 0 else F.lag(col, k * t_unit).over(by_station_date())
 
     return (dense.select(*kept, "_real",
                          F.array(*[at("_vec", k) for k in lags]).alias("_blocks"),

@@ -79,3 +79,62 @@ def discharge_band(spark: SparkSession, root: str) -> DataFrame:
 def approx_discharge_band(spark: SparkSession, root: str) -> DataFrame:
     """As discharge_band with approximate quartiles (rank error well under 1%)."""
     return ops.discharge_band(ops.observed_30day(daily(spark, root)), approx_accuracy=10000)
+
+
+# Plain-SQL statements of what the jobs above return, over the raw tables
+# registered as views under their own names.  The tests run them in DuckDB
+# and compare; they state results, not how the Spark jobs compute them.
+DAILY_DISCHARGE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, observed_at
+                               ORDER BY received_at DESC, reading_id DESC) AS rn
+  FROM gauge_readings)
+SELECT station_id, CAST(observed_at AS DATE) AS date, avg(discharge_m3_s) AS q,
+       count(*) AS n_readings
+FROM ranked
+WHERE rn = 1 AND discharge_m3_s IS NOT NULL AND discharge_m3_s >= 0 AND quality <> 'missing'
+GROUP BY 1, 2
+"""
+
+QUARANTINE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, observed_at
+                               ORDER BY received_at DESC, reading_id DESC) AS rn
+  FROM gauge_readings)
+SELECT reading_id, station_id, observed_at,
+       CASE WHEN discharge_m3_s IS NULL THEN 'null_discharge'
+            WHEN discharge_m3_s < 0 THEN 'negative_discharge'
+            WHEN quality = 'missing' THEN 'flag_missing'
+            ELSE 'superseded' END AS reason
+FROM ranked
+WHERE discharge_m3_s IS NULL OR discharge_m3_s < 0 OR quality = 'missing' OR rn > 1
+"""
+
+RECORD_GAPS_SQL = f"""
+WITH d AS ({DAILY_DISCHARGE_SQL}),
+g AS (SELECT station_id, date,
+             date_diff('day', lag(date) OVER (PARTITION BY station_id ORDER BY date), date) - 1 AS gap
+      FROM d)
+SELECT station_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days,
+       date_diff('day', min(date), max(date)) + 1 - count(*) AS n_missing,
+       coalesce(max(gap), 0) AS longest_gap
+FROM g GROUP BY 1
+"""
+
+RESAMPLE_MONTHLY_SQL = f"""
+WITH d AS ({DAILY_DISCHARGE_SQL})
+SELECT station_id, CAST(date_trunc('month', date) AS DATE) AS month, avg(q) AS q, count(*) AS n_days
+FROM d GROUP BY 1, 2
+"""
+
+DISCHARGE_BAND_SQL = f"""
+WITH d AS ({DAILY_DISCHARGE_SQL}),
+o AS (SELECT station_id, date,
+             CASE WHEN count(q) OVER w = 30 THEN avg(q) OVER w END AS observed
+      FROM d WINDOW w AS (PARTITION BY station_id ORDER BY date
+                          ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT station_id, CAST(dayofyear(date) AS INTEGER) AS doy, avg(observed) AS clim_mean,
+       quantile_cont(observed, 0.25) AS clim_q25, quantile_cont(observed, 0.75) AS clim_q75,
+       count(observed) AS n_years
+FROM o WHERE observed IS NOT NULL GROUP BY 1, 2
+"""

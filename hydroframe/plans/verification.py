@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydroframe.operators import hindcast_store as store
 from hydroframe.operators import verification as ver
+from hydroframe.plans import telemetry as tel
 from hydroframe.plans.telemetry import daily
 from hydroframe.sources.tables import read_table
 
@@ -87,3 +88,127 @@ def append_metrics(spark: SparkSession, root: str, run_id: str = "run-0001") ->
     verif = forecast_verification(spark, root)
     return store.metrics_rows(run_id, ver.r2_by_lead(verif), ver.low_flow_skill(verif),
                               station_high_water_marks(spark, root))
+
+
+# Plain-SQL statements of the verification table and its scores, over the raw
+# tables registered as views under their own names (used by the tests).
+FORECAST_VERIFICATION_SQL = f"""
+WITH d AS ({tel.DAILY_DISCHARGE_SQL}),
+o AS (SELECT station_id, date,
+             CASE WHEN count(q) OVER w = 30 THEN avg(q) OVER w END AS observed
+      FROM d WINDOW w AS (PARTITION BY station_id ORDER BY date
+                          ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)),
+band AS (SELECT station_id, dayofyear(date) AS doy, avg(observed) AS clim_mean,
+                quantile_cont(observed, 0.25) AS clim_q25, quantile_cont(observed, 0.75) AS clim_q75
+         FROM o WHERE observed IS NOT NULL GROUP BY 1, 2),
+pred AS (
+  SELECT station_id, date, 0 AS lead, avg(discharge) AS predicted
+  FROM modelled_discharge GROUP BY 1, 2
+  UNION ALL
+  SELECT station_id, CAST(issue_date + lead_days AS DATE) AS date,
+         CASE lead_days WHEN 10 THEN 1 ELSE 2 END AS lead, avg(discharge) AS predicted
+  FROM issued_forecasts WHERE lead_days IN (10, 20) GROUP BY station_id, issue_date, lead_days)
+SELECT p.station_id, p.date, CAST(p.lead AS INTEGER) AS lead,
+       CAST((month(p.date) % 12) // 3 AS INTEGER) AS season,
+       o.observed, p.predicted, b.clim_mean, b.clim_q25, b.clim_q75
+FROM pred p
+JOIN o ON o.station_id = p.station_id AND o.date = p.date AND o.observed IS NOT NULL
+LEFT JOIN band b ON b.station_id = p.station_id AND b.doy = dayofyear(p.date)
+"""
+
+R2_BY_LEAD_SQL = f"""
+WITH v AS ({FORECAST_VERIFICATION_SQL}),
+s AS (SELECT station_id, 'clim' AS series, observed AS o, clim_mean AS p FROM v WHERE lead = 0
+      UNION ALL
+      SELECT station_id, 'lead' || CAST(lead AS VARCHAR), observed, predicted FROM v),
+f AS (SELECT * FROM s WHERE o IS NOT NULL AND p IS NOT NULL)
+SELECT station_id, series,
+       CASE WHEN min(o) = max(o) THEN (CASE WHEN max(abs(o - p)) = 0 THEN 1.0 ELSE 0.0 END)
+            ELSE 1 - sum((o - p) * (o - p)) / sum((o - mean_o) * (o - mean_o)) END AS r2,
+       count(*) AS n
+FROM (SELECT *, avg(o) OVER (PARTITION BY station_id, series) AS mean_o FROM f)
+GROUP BY 1, 2
+"""
+
+RMSE_BY_LEAD_SQL = f"""
+WITH v AS ({FORECAST_VERIFICATION_SQL}),
+s AS (SELECT station_id, lead, observed AS o, predicted AS p FROM v
+      UNION ALL
+      SELECT station_id, NULL, observed, clim_mean FROM v WHERE lead = 0)
+SELECT station_id, CAST(lead AS INTEGER) AS lead,
+       sqrt(avg(CASE WHEN o IS NOT NULL AND p IS NOT NULL THEN (p - o) * (p - o) END)) AS rmse,
+       count(CASE WHEN o IS NOT NULL AND p IS NOT NULL THEN 1 END) AS n
+FROM s GROUP BY 1, 2
+"""
+
+SMAPE_SQL = f"""
+WITH v AS ({FORECAST_VERIFICATION_SQL})
+SELECT station_id, lead,
+       avg(CASE WHEN observed IS NOT NULL AND predicted IS NOT NULL THEN
+                coalesce(200 * abs(predicted - observed) / nullif(abs(observed) + abs(predicted), 0), 0) END) AS smape
+FROM v GROUP BY 1, 2
+"""
+
+# Low-flow scores over verification rows ``v``; strict comparisons, so the
+# tests feed it the Spark verification rows to compare counts exactly.
+LOW_FLOW_SCORES_SQL = """
+SELECT station_id, lead,
+       count(*) FILTER (WHERE observed < clim_q25 AND predicted < clim_q25)
+         / nullif(count(*) FILTER (WHERE observed < clim_q25), 0) AS sensitivity,
+       count(*) FILTER (WHERE observed > clim_q25 AND predicted > clim_q25)
+         / nullif(count(*) FILTER (WHERE observed > clim_q25), 0) AS specificity,
+       count(*) FILTER (WHERE observed < clim_q25 AND predicted < clim_q25)
+         / nullif(count(*) FILTER (WHERE predicted < clim_q25 AND observed <> clim_q25), 0) AS precision,
+       count(*) FILTER (WHERE observed < clim_q25) AS number
+FROM v GROUP BY 1, 2
+"""
+
+LOW_FLOW_SKILL_SQL = f"""
+WITH v AS ({FORECAST_VERIFICATION_SQL})
+{LOW_FLOW_SCORES_SQL}
+"""
+
+# Per-season climatology scores over band rows ``r`` (station_id, date,
+# observed, clim_mean, clim_q25).
+CLIMATOLOGY_SCORES_SQL = """
+WITH s AS (SELECT station_id, CAST((month(date) % 12) // 3 AS INTEGER) AS season,
+                  observed AS ob, clim_mean AS p, clim_q25 FROM r WHERE observed IS NOT NULL)
+SELECT station_id, season, count(*) AS n_days, count(*) FILTER (WHERE ob < clim_q25) AS low_days,
+       CASE WHEN min(ob) = max(ob) THEN (CASE WHEN max(abs(ob - p)) = 0 THEN 1.0 ELSE 0.0 END)
+            ELSE 1 - sum((ob - p) * (ob - p)) / sum((ob - mean_o) * (ob - mean_o)) END AS r2
+FROM (SELECT *, avg(ob) OVER (PARTITION BY station_id, season) AS mean_o FROM s)
+GROUP BY 1, 2
+"""
+
+CLIMATOLOGY_SKILL_BY_SEASON_SQL = f"""
+WITH d AS ({tel.DAILY_DISCHARGE_SQL}),
+o AS (SELECT station_id, date,
+             CASE WHEN count(q) OVER w = 30 THEN avg(q) OVER w END AS observed
+      FROM d WINDOW w AS (PARTITION BY station_id ORDER BY date
+                          ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)),
+band AS (SELECT station_id, dayofyear(date) AS doy, avg(observed) AS clim_mean,
+                quantile_cont(observed, 0.25) AS clim_q25
+         FROM o WHERE observed IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT o.station_id, o.date, o.observed, b.clim_mean, b.clim_q25
+      FROM o JOIN band b ON b.station_id = o.station_id AND b.doy = dayofyear(o.date))
+{CLIMATOLOGY_SCORES_SQL}
+"""
+
+DEDUPE_ISSUED_FORECASTS_SQL = """
+SELECT station_id, issue_date, lead_days, avg(discharge) AS discharge, count(*) AS n_copies,
+       min(discharge) <> max(discharge) AS conflict
+FROM issued_forecasts GROUP BY 1, 2, 3
+"""
+
+DEDUPE_MODELLED_SQL = """
+SELECT station_id, date, avg(discharge) AS discharge, bool_or(measured) AS measured, count(*) AS copies
+FROM modelled_discharge GROUP BY 1, 2
+"""
+
+ENSEMBLE_MEAN_SQL = """
+WITH m AS (SELECT station_id, issued, lead, series, member, avg(value) AS value
+           FROM seasonal_members GROUP BY 1, 2, 3, 4, 5)
+SELECT station_id, issued, lead, series, avg(value) AS mean, count(value) AS n_members,
+       stddev_pop(value) AS spread
+FROM m GROUP BY 1, 2, 3, 4
+"""

@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 READING_KEY = ["station_id", "observed_at"]
-VERSION_ORDER = F.struct("received_at", "reading_id")
+
+
+def version_order():
+    """Ordering of re-sent versions: later receipt first wins, then the larger reading id."""
+    return F.struct("received_at", "reading_id")
 READING_FIELDS = ["reading_id", "discharge_m3_s", "stage_cm", "quality", "received_at"]
 
 
@@ -25,7 +29,7 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     not depend on row order or on how often a row was re-sent, and it carries
     ``versions``, the number of input rows with that key.
     """
-    latest = F.max_by(F.struct(*READING_FIELDS), VERSION_ORDER)
+    latest = F.max_by(F.struct(*READING_FIELDS), version_order())
     return (
         readings.groupBy(*READING_KEY)
         .agg(latest.alias("v"), F.count(F.lit(1)).alias("versions"))
@@ -64,12 +68,12 @@ def quarantine(readings: DataFrame) -> DataFrame:
     superseded (a later version of the same station and observation time exists).
     """
     by_key = Window.partitionBy(*READING_KEY)
-    newest = F.max(VERSION_ORDER).over(by_key)
+    newest = F.max(version_order()).over(by_key)
     reason = (
         F.when(F.col("discharge_m3_s").isNull(), "null_discharge")
         .when(F.col("discharge_m3_s") < 0, "negative_discharge")
         .when(F.col("quality") == "missing", "flag_missing")
-        .when(VERSION_ORDER < newest, "superseded")
+        .when(version_order() < newest, "superseded")
     )
     return (
         readings.select("reading_id", "station_id", "observed_at", "discharge_m3_s",
