@@ -1,4 +1,10 @@
-"""Jobs that turn the daily input into rolled features, climatologies and folds."""
+"""Jobs that turn the daily input into rolled features, climatologies and folds.
+
+The rolled daily input feeds several aggregates and joins of one job (means,
+quartiles, analog tags, lagged blocks), so jobs that use it more than once
+materialise it in the shared checkpoint folder first instead of re-deriving
+it from the weather grid for every branch of the plan.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +14,7 @@ from pyspark.sql import functions as F
 from hydroframe.operators import climatology as clim
 from hydroframe.operators import series, splits, substitution
 from hydroframe.plans.spatial import build_daily_input
+from hydroframe.session import cut_lineage
 
 T_UNIT = 10
 T_LENGTH = 36
@@ -20,13 +27,19 @@ def rolled(spark: SparkSession, root: str, t_unit: int = T_UNIT) -> DataFrame:
     return series.rolling_block_stats(build_daily_input(spark, root), t_unit)
 
 
+def stored_rolled(spark: SparkSession, root: str, t_unit: int = T_UNIT) -> DataFrame:
+    """Rolled daily input materialised once for jobs that read it several times."""
+    return cut_lineage(rolled(spark, root, t_unit))
+
+
 def rolling_block_stats(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 10-row block statistics of every daily series."""
     return rolled(spark, root)
 
 
-def matrix(spark: SparkSession, root: str) -> DataFrame:
-    return series.feature_matrix(rolled(spark, root), T_UNIT, T_LENGTH)
+def matrix(spark: SparkSession, root: str, rolled_input: DataFrame | None = None) -> DataFrame:
+    r = rolled_input if rolled_input is not None else rolled(spark, root)
+    return series.feature_matrix(r, T_UNIT, T_LENGTH)
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +63,10 @@ def precip_quartile_climatology(spark: SparkSession, root: str) -> DataFrame:
     return clim.precip_quartile_climatology(rolled(spark, root))
 
 
-def scenarios(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    return clim.analog_scenarios(rolled(spark, root), strict=strict)
+def scenarios(spark: SparkSession, root: str, strict: bool = False,
+              rolled_input: DataFrame | None = None) -> DataFrame:
+    r = rolled_input if rolled_input is not None else stored_rolled(spark, root)
+    return clim.analog_scenarios(r, strict=strict)
 
 
 def analog_climatology(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +87,8 @@ def monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
 
 def substitute_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Forecast inputs at leads 1-5 under normal, dry and wet climatology."""
-    return substitution.substitute_climatology(matrix(spark, root), scenarios(spark, root),
+    r = stored_rolled(spark, root)
+    return substitution.substitute_climatology(matrix(spark, root, r), scenarios(spark, root, rolled_input=r),
                                                T_UNIT, T_LENGTH)
 
 
@@ -84,7 +100,7 @@ def month_end_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def substitute_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Month-end inputs at leads 1-7 with recent blocks from monthly climatology."""
-    monthly = clim.monthly_climatology(rolled(spark, root, MONTH_UNIT), MONTH_UNIT, MONTH_COLUMNS)
+    monthly = clim.monthly_climatology(stored_rolled(spark, root, MONTH_UNIT), MONTH_UNIT, MONTH_COLUMNS)
     return substitution.substitute_monthly(month_end_matrix(spark, root), monthly,
                                            MONTH_COLUMNS, MONTH_LENGTH)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydroframe.operators import hindcast_store as store
 from hydroframe.operators import verification as ver
@@ -78,6 +79,36 @@ def ensemble_mean(spark: SparkSession, root: str) -> DataFrame:
     return store.ensemble_mean(read_table(spark, root, "seasonal_members"))
 
 
+def station_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Skill next to area, mean catchment elevation and lead-0 low-flow detection."""
+    from hydroframe.plans.spatial import catchment_elevation
+    verif = forecast_verification(spark, root)
+    return ver.station_scorecard(read_table(spark, root, "gauges"), catchment_elevation(spark, root),
+                                 ver.r2_by_lead(verif), ver.low_flow_skill(verif))
+
+
+def block_length_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """R2 per lead in days across block lengths; the stored scores count as 10-day blocks."""
+    scores = (r2_by_lead(spark, root).filter(F.col("series") != "clim")
+              .select("station_id", F.lit(10).alias("t_unit"),
+                      F.regexp_extract("series", r"(\d+)$", 1).cast("int").alias("lead"), "r2"))
+    return ver.block_length_comparison(scores)
+
+
+def append_modelled(spark: SparkSession, root: str) -> DataFrame:
+    """Stored hindcast after an idempotent append of a batch of new rows.
+
+    The batch is each station's last 10 stored days plus the same rows moved
+    10 days later, so half of it is already stored and half is new.
+    """
+    target = read_table(spark, root, "modelled_discharge")
+    last = target.groupBy("station_id").agg(F.max("date").alias("_last"))
+    recent = (target.join(last, "station_id")
+              .filter(F.col("date") > F.date_sub("_last", 10)).drop("_last"))
+    batch = recent.unionByName(recent.withColumn("date", F.date_add("date", 10)))
+    return store.append_new_keys(target, batch, store.MODELLED_KEY)
+
+
 def retract_unmeasured(spark: SparkSession, root: str) -> DataFrame:
     """Stored hindcast without its unmeasured rows."""
     return store.retract(read_table(spark, root, "modelled_discharge"), "unmeasured")
