@@ -275,3 +275,53 @@ def holdout_predictions(matrix: DataFrame, splits: DataFrame, params: DataFrame
     rows = splits.join(matrix.select("station_id", "date", "target", "features"), ["station_id", "date"])
     rows = _with_params(rows, params, c, epsilon)
     return rows.groupBy("station_id", "fold").applyInPandas(_holdout_task(components), PREDICTION_SCHEMA)
+
+
+BACKTEST_SCHEMA = ("station_id string, date date, fold int, lead int, scenario string, "
+                   "observed double, predicted double")
+
+
+def _backtest_task(components: int | None):
+    def task(pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = ["station_id", "date", "fold", "lead", "scenario", "observed", "predicted"]
+        role = pdf["role"].to_numpy()
+        train, test, shifted = role == "train", role == "test", role == "shifted"
+        if train.sum() < 2 or not (test.any() or shifted.any()):
+            return pd.DataFrame([], columns=cols)
+        x, y = _stack(pdf["features"]), pdf["target"].to_numpy(dtype=np.float64)
+        xm, xs = svr.zscore_params(x[train])
+        ym, ys = svr.zscore_params(y[train][:, None])
+        z = (x - xm) / xs
+        if components:
+            mean, comps, _ = svr.principal_components(z[train], components)
+            z = (z - mean) @ comps.T
+        c, eps = float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0])
+        gamma = svr.scale_gamma(z[train])
+        model = svr.fit_kernel_svr(z[train], (y[train] - ym[0]) / ys[0], c, eps, gamma)
+        keep = test | shifted
+        pred = ym[0] + ys[0] * svr.predict_kernel(z[train][model.support], model.coef, model.intercept,
+                                                  gamma, z[keep])
+        out = pdf.loc[keep, ["station_id", "date", "fold", "lead", "scenario"]].copy()
+        out["observed"] = y[keep]
+        out["predicted"] = pred
+        return out[cols]
+    return task
+
+
+def scenario_backtest(matrix: DataFrame, folds: DataFrame, substituted: DataFrame,
+                      params: DataFrame | None = None, c: float = DEFAULT_C,
+                      epsilon: float = DEFAULT_EPSILON, components: int | None = None) -> DataFrame:
+    """Walk-forward predictions per test date: observed weather and every (lead, scenario).
+
+    Each station-fold task receives its train rows, its test rows and the
+    test dates' substituted rows as one group, fits once on the train rows
+    and predicts the rest; the model is not refitted per lead.
+    """
+    base = folds.join(matrix.select("station_id", "date", "target", "features"), ["station_id", "date"])
+    own = base.select("station_id", "fold", "date", "role", F.lit(0).alias("lead"),
+                      F.lit("observed").alias("scenario"), "target", "features")
+    tests = folds.filter(F.col("role") == "test").select("station_id", "date", "fold")
+    shifted = substituted.join(tests, ["station_id", "date"]).select(
+        "station_id", "fold", "date", F.lit("shifted").alias("role"), "lead", "scenario", "target", "features")
+    rows = _with_params(own.unionByName(shifted), params, c, epsilon)
+    return rows.groupBy("station_id", "fold").applyInPandas(_backtest_task(components), BACKTEST_SCHEMA)

@@ -140,3 +140,27 @@ def out_of_fold_hindcast(spark: SparkSession, root: str) -> DataFrame:
     folds = splits.blocked_folds(m, FOLDS, BLOCKED_GAP)
     preds = models.holdout_predictions(m, folds, tuned)
     return preds.select("station_id", "date", "fold", "predicted", "observed", F.lit(True).alias("measured"))
+
+
+def scenario_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward backtest with observed weather and leads 1-5 under three scenarios.
+
+    Rows carry the observed 30-day discharge and its day-of-year mean and
+    quartiles over the whole record (test years included, so scores compare
+    with the stored ones).
+    """
+    from hydroframe.functions.calendar import doy
+    from hydroframe.operators import substitution
+    from hydroframe.operators.discharge import discharge_band
+
+    rolled = fe.stored_rolled(spark, root)
+    m = cut_lineage(fe.matrix(spark, root, rolled))
+    folds = _outer_splits(m)
+    tuned = nested_grid_search(spark, root, m)
+    scen = fe.scenarios(spark, root, rolled_input=rolled)
+    shifted = substitution.substitute_climatology(m, scen, fe.T_UNIT, fe.T_LENGTH)
+    preds = models.scenario_backtest(m, folds, shifted, tuned)
+    band = discharge_band(rolled.select("station_id", "date", F.col("Q").alias("observed"))).drop("n_years")
+    return (preds.withColumn("doy", doy("date")).join(band, ["station_id", "doy"], "left")
+            .select("station_id", "date", "fold", "lead", "scenario", "observed", "predicted",
+                    "clim_mean", "clim_q25", "clim_q75"))

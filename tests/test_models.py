@@ -99,3 +99,30 @@ def test_fit_and_score_jobs_agree_with_numpy(spark):
     # Stations without a model get no rows.
     only_s = models.score_models(matrix, fitted.filter("station_id = 's'"))
     assert only_s.filter("station_id = 't'").count() == 0
+
+
+def test_scenario_backtest_fits_once_per_fold(spark):
+    from hydroframe.operators import splits
+    x, y = _problem(40, 4)
+    base = dt.date(2000, 1, 1)
+    rows = [("s", base + dt.timedelta(days=i), float(y[i]), [float(v) for v in x[i]]) for i in range(40)]
+    matrix = spark.createDataFrame(rows, "station_id string, date date, target double, features array<double>")
+    folds = splits.expanding_splits(matrix, k=2, m=5, gap=1)
+    # Substituted rows identical to the observed ones must get identical predictions.
+    same = matrix.select("station_id", "date", "target", "features").crossJoin(
+        spark.createDataFrame([(1, "normal"), (2, "dry")], "lead int, scenario string"))
+    got = models.scenario_backtest(matrix, folds, same).toPandas()
+    assert len(got) == 2 * 5 * 3
+    assert set(got["fold"]) == {0, 1}
+    lead0 = got[got["lead"] == 0].set_index(["date", "fold"])["predicted"]
+    for lead in (1, 2):
+        other = got[got["lead"] == lead].set_index(["date", "fold"])["predicted"]
+        assert np.allclose(other.loc[lead0.index].to_numpy(), lead0.to_numpy())
+    # Fold 0 trains on rows 0-28 only: its prediction for row 30 equals a direct fit.
+    z_m, z_s = svr.zscore_params(x[:29])
+    y_m, y_s = svr.zscore_params(y[:29][:, None])
+    z = (x - z_m) / z_s
+    g = svr.scale_gamma(z[:29])
+    m = svr.fit_kernel_svr(z[:29], (y[:29] - y_m[0]) / y_s[0], 1.0, 0.01, g)
+    direct = y_m[0] + y_s[0] * svr.predict_kernel(z[:29][m.support], m.coef, m.intercept, g, z[30:31])
+    assert math.isclose(lead0.loc[(base + dt.timedelta(days=30), 0)], direct[0], rel_tol=1e-9)
