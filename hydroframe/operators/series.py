@@ -32,13 +32,14 @@ def family_columns(families=FAMILIES) -> list[str]:
     return [f + s for f in families for s in STAT_SUFFIXES]
 
 
-def rolling_block_stats(daily_input: DataFrame, t_unit: int = 10, q_window: int = Q_WINDOW) -> DataFrame:
+def rolling_block_stats(daily_input: DataFrame, t_unit: int = 10, q_window: int = Q_WINDOW,
+                        columns: list[str] = DAILY_COLUMNS) -> DataFrame:
     """Trailing ``t_unit``-row mean (T, S) or sum (P, E) of every weather column; 30-row mean of Q.
 
     Values are null unless the whole window exists and is non-null.
     """
     rolled = []
-    for col in DAILY_COLUMNS:
+    for col in columns:
         fn = trailing_sum if col[0] in SUM_FAMILIES else trailing_mean
         rolled.append(fn(col, t_unit, by_station_date()).alias(col))
     return daily_input.select("station_id", "date", *rolled,
@@ -105,13 +106,14 @@ def column_major(blocks: Column, n_lags: int) -> Column:
     return F.flatten(F.transform(zipped, lambda s: F.array(*[s[str(i)] for i in range(n_lags)])))
 
 
-def feature_matrix(rolled: DataFrame, t_unit: int = 10, t_length: int = 36) -> DataFrame:
-    """(station_id, date, target, features) with 20 * t_length lagged block values.
+def feature_matrix(rolled: DataFrame, t_unit: int = 10, t_length: int = 36,
+                   columns: list[str] = DAILY_COLUMNS) -> DataFrame:
+    """(station_id, date, target, features) with ``len(columns) * t_length`` lagged block values.
 
     Features run family (T, S, P, E), then statistic (mean, 5, 25, 75, 95),
     then lag from ``t_length - 1`` down to 0.  Rows with any null are dropped.
     """
-    lagged = lagged_blocks(rolled, DAILY_COLUMNS, t_unit, list(range(t_length - 1, -1, -1)),
+    lagged = lagged_blocks(rolled, columns, t_unit, list(range(t_length - 1, -1, -1)),
                            [F.col("Q").alias("target")])
     return (lagged.filter(F.col("target").isNotNull() & all_true(F.col("_oks")))
             .select("station_id", "date", "target",
