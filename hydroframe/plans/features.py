@@ -118,3 +118,10 @@ def inner_validation_split(spark: SparkSession, root: str) -> DataFrame:
 def blocked_folds(spark: SparkSession, root: str) -> DataFrame:
     """Contiguous folds with purged neighbours."""
     return splits.blocked_folds(matrix(spark, root), 4, 30)
+
+
+def substitute_members(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end inputs at leads 1-7 with recent blocks from each seasonal forecast member."""
+    from hydroframe.sources.tables import read_table
+    return substitution.substitute_members(month_end_matrix(spark, root), read_table(spark, root, "seasonal_members"),
+                                           MONTH_COLUMNS, MONTH_LENGTH)
