@@ -117,3 +117,88 @@ def select_history_length(spark: SparkSession, root: str, lengths=HISTORY_LENGTH
     best = models.best_candidates(unkeyed(surface, "t_length").withColumn("t_length", F.col("t_length").cast("int")),
                                   grid, ["t_length"])
     return best.select("station_id", "t_length", "c", "epsilon", "best_r2")
+
+
+def _year_folds(rows: DataFrame) -> DataFrame:
+    """(station_id, date, fold, role) for leave-year-out fits on month-end rows.
+
+    ``fold`` encodes test year and training size as ``test_year * 100 + n_train``;
+    train rows are those of the N cyclically preceding years of the station's
+    record, test rows those of the test year.
+    """
+    from hydroframe.operators.discharge import leave_year_out_splits
+    years = leave_year_out_splits(rows.select("station_id", "date"))
+    fold = (F.col("test_year") * 100 + F.col("n_train")).cast("int").alias("fold")
+    keyed_rows = rows.select("station_id", "date", F.year("date").alias("_year"))
+    train = (years.join(keyed_rows.withColumnRenamed("_year", "train_year"), ["station_id", "train_year"])
+             .select("station_id", "date", fold, F.lit("train").alias("role")))
+    test = (years.select("station_id", "test_year", "n_train").distinct()
+            .join(keyed_rows.withColumnRenamed("_year", "test_year"), ["station_id", "test_year"])
+            .select("station_id", "date", fold, F.lit("test").alias("role")))
+    return train.unionByName(test)
+
+
+def _leave_one_year_out_folds(rows: DataFrame) -> DataFrame:
+    """Leave-year-out folds with the largest training size only (all other years)."""
+    from hydroframe.operators.discharge import leave_year_out_splits
+    years = leave_year_out_splits(rows.select("station_id", "date"))
+    most = years.groupBy("station_id").agg(F.max("n_train").alias("_max"))
+    years = years.join(most, "station_id").filter(F.col("n_train") == F.col("_max")).drop("_max")
+    keyed_rows = rows.select("station_id", "date", F.year("date").alias("_year"))
+    fold = F.col("test_year").cast("int").alias("fold")
+    train = (years.join(keyed_rows.withColumnRenamed("_year", "train_year"), ["station_id", "train_year"])
+             .select("station_id", "date", fold, F.lit("train").alias("role")))
+    test = (years.select("station_id", "test_year").distinct()
+            .join(keyed_rows.withColumnRenamed("_year", "test_year"), ["station_id", "test_year"])
+            .select("station_id", "date", fold, F.lit("test").alias("role")))
+    return train.unionByName(test)
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end skill by number of training years, each year tested in turn.
+
+    Per station and training size N: r2 of lead-0 predictions pooled over
+    test years, and r2 of the baseline, the calendar-month mean target of the
+    same N training years.
+    """
+    rows = cut_lineage(fe.month_end_matrix(spark, root))
+    folds = cut_lineage(_year_folds(rows))
+    preds = models.holdout_predictions(rows, folds)
+    train = folds.filter(F.col("role") == "train").join(rows.select("station_id", "date", "target"),
+                                                        ["station_id", "date"])
+    baseline = (train.groupBy("station_id", "fold", F.month("date").alias("month"))
+                .agg(F.avg("target").alias("clim")))
+    scored = (preds.withColumn("month", F.month("date"))
+              .join(baseline, ["station_id", "fold", "month"], "left")
+              .withColumn("n_train", (F.col("fold") % 100).cast("int")))
+    return (scored.groupBy("station_id", "n_train")
+            .agg(metrics.r2("observed", "predicted").alias("r2"), metrics.r2("observed", "clim").alias("r2_clim"),
+                 F.count(F.lit(1)).alias("n")))
+
+
+def seasonal_ensemble_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Leave-one-year-out month-end predictions from each seasonal member at leads 1-7, and their mean.
+
+    Each station and test year is fitted once on all other years; the test
+    year's rows are predicted with observed weather (lead 0) and with every
+    member's forecast substituted for the newest blocks.
+    """
+    from hydroframe.operators import substitution
+    from hydroframe.sources.tables import read_table
+    rows = cut_lineage(fe.month_end_matrix(spark, root))
+    folds = _leave_one_year_out_folds(rows)
+    members = substitution.substitute_members(rows, read_table(spark, root, "seasonal_members"),
+                                              fe.MONTH_COLUMNS, fe.MONTH_LENGTH)
+    shifted = members.withColumn("scenario", F.format_string("m%02d", "member")).drop("member")
+    preds = cut_lineage(models.scenario_backtest(rows, folds, shifted))
+    per_member = preds.select("station_id", "date", F.col("fold").alias("test_year"), "lead",
+                              F.when(F.col("scenario") == "observed", None)
+                              .otherwise(F.substring("scenario", 2, 2).cast("int")).alias("member"),
+                              "observed", "predicted")
+    mean = (per_member.filter(F.col("member").isNotNull())
+            .groupBy("station_id", "date", "test_year", "lead")
+            .agg(F.first("observed").alias("observed"), F.avg("predicted").alias("predicted"))
+            .select("station_id", "date", "test_year", "lead", F.lit(None).cast("int").alias("member"),
+                    "observed", "predicted", F.lit(True).alias("ensemble_mean")))
+    return (per_member.withColumn("ensemble_mean", F.lit(False)).unionByName(mean)
+            .select("station_id", "date", "test_year", "lead", "member", "ensemble_mean", "observed", "predicted"))
