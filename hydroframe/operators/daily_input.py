@@ -19,6 +19,9 @@ from hydroframe.schemas import DAILY_COLUMNS, FAMILIES, QUANTILES, STAT_SUFFIXES
 FAMILY_REDUCER = {"T": "mean", "S": "mean", "P": "sum", "E": "sum"}
 WARMUP_FLOOR = "1980-01-01"
 WARMUP_DAYS = 366
+# Tile edge, in grid metres, of the equi-join between station boxes and grid
+# cells (eight 5,500 m cells).
+RECT_TILE_M = 44000.0
 
 
 def clipped(clean: DataFrame, membership: DataFrame) -> DataFrame:
@@ -117,12 +120,19 @@ def station_rectangles(clean: DataFrame, membership: DataFrame) -> DataFrame:
     Positions run y descending then x ascending; ``ncell``, ``nx`` and ``ny``
     give the rectangle's size.
     """
-    cells = clean.select("x", "y").distinct()
+    def tile(c):
+        return F.floor(F.col(c) / F.lit(RECT_TILE_M)).cast("long")
+
+    # Boxes and cells meet on tile keys (an equi-join), each box listed in the
+    # tiles it overlaps and each cell in its own tile, then the exact box test.
+    cells = clean.select("x", "y").distinct().select("x", "y", tile("x").alias("_tx"), tile("y").alias("_ty"))
     box = membership.groupBy("station_id").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
                                                F.min("y").alias("y0"), F.max("y").alias("y1"))
-    # The box join is an equi-join on station only after bounding by the box
-    # coordinates; cells are the distinct grid centres, small next to the grid.
-    rect = (box.join(cells, (cells.x >= box.x0) & (cells.x <= box.x1) & (cells.y >= box.y0) & (cells.y <= box.y1))
+    box_tiles = (box.select("*", F.explode(F.sequence(tile("x0"), tile("x1"))).alias("_tx"))
+                 .select("*", F.explode(F.sequence(tile("y0"), tile("y1"))).alias("_ty")))
+    rect = (box_tiles.join(cells, ["_tx", "_ty"])
+            .filter((F.col("x") >= F.col("x0")) & (F.col("x") <= F.col("x1"))
+                    & (F.col("y") >= F.col("y0")) & (F.col("y") <= F.col("y1")))
             .select("station_id", "x", "y"))
     rect = rect.join(membership.withColumn("member", F.lit(True)), ["station_id", "x", "y"], "left") \
         .withColumn("member", F.coalesce("member", F.lit(False)))
