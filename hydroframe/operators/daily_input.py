@@ -34,10 +34,11 @@ def weather_stats(clean: DataFrame, membership: DataFrame) -> DataFrame:
 
     Per family: mean and the 5/25/75/95 % quantiles, interpolating linearly
     between order statistics, over the member cells with a value.  The
-    clipped rows are shuffled once on (station, date); the ranking window
-    (station, date, family) and the final aggregate on (station, date) both
-    reuse that partitioning, and every quantile is two conditional picks in
-    one code-generated hash aggregate, so no group is buffered as an object.
+    clipped rows are shuffled once on (station, date); the ranking window and
+    the per-family aggregate on (station, date, family), and the pivot on
+    (station, date), all reuse that partitioning.  Each quantile is two
+    conditional picks by rank in a code-generated hash aggregate, so no
+    group is buffered as an object.
     """
     clip = clipped(clean, membership).repartition("station_id", "date")
     by_family = Window.partitionBy("station_id", "date", "family")
@@ -45,28 +46,28 @@ def weather_stats(clean: DataFrame, membership: DataFrame) -> DataFrame:
         "station_id", "date", "family", "value",
         F.row_number().over(by_family.orderBy(F.col("value").asc_nulls_last())).alias("_rn"),
         F.count("value").over(by_family).alias("_n"))
-    aggs = []
-    for fam in FAMILIES:
-        is_f = F.col("family") == fam
-        aggs.append(F.avg(F.when(is_f, F.col("value"))).alias(fam))
-        aggs.append(F.max(F.when(is_f, F.col("_n"))).alias(f"_n_{fam}"))
-        for i, q in enumerate(QUANTILES):
-            pos = (F.col("_n") - 1) * F.lit(q)
-            lo = F.floor(pos) + 1
-            aggs.append(F.max(F.when(is_f & (F.col("_rn") == lo), F.col("value"))).alias(f"_lo_{fam}{i}"))
-            aggs.append(F.max(F.when(is_f & (F.col("_rn") == lo + 1), F.col("value"))).alias(f"_hi_{fam}{i}"))
-    stats = ranked.groupBy("station_id", "date").agg(*aggs)
+    picks = []
+    for i, q in enumerate(QUANTILES):
+        lo = F.floor((F.col("_n") - 1) * F.lit(q)) + 1
+        picks.append(F.max(F.when(F.col("_rn") == lo, F.col("value"))).alias(f"_lo{i}"))
+        picks.append(F.max(F.when(F.col("_rn") == lo + 1, F.col("value"))).alias(f"_hi{i}"))
+    per_family = ranked.groupBy("station_id", "date", "family").agg(
+        F.avg("value").alias("_mean"), F.max("_n").alias("_n"), *picks)
+    stats = [F.col("_mean").alias("_s0")]
+    n = F.col("_n")
+    for i, q in enumerate(QUANTILES):
+        pos = (n - 1) * F.lit(q)
+        frac = pos - F.floor(pos)
+        lo_v, hi_v = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        value = F.when(frac == 0, lo_v).otherwise((F.lit(1.0) - frac) * lo_v + frac * hi_v)
+        stats.append(F.when(n > 0, value).cast("double").alias(f"_s{i + 1}"))
+    per_family = per_family.select("station_id", "date", "family", *stats)
     out = []
     for fam in FAMILIES:
-        out.append(F.col(fam))
-        n = F.col(f"_n_{fam}")
-        for i, (q, suffix) in enumerate(zip(QUANTILES, STAT_SUFFIXES[1:])):
-            pos = (n - 1) * F.lit(q)
-            frac = pos - F.floor(pos)
-            lo_v, hi_v = F.col(f"_lo_{fam}{i}"), F.col(f"_hi_{fam}{i}")
-            value = F.when(frac == 0, lo_v).otherwise((F.lit(1.0) - frac) * lo_v + frac * hi_v)
-            out.append(F.when(n > 0, value).cast("double").alias(fam + suffix))
-    return stats.select("station_id", "date", *out)
+        is_f = F.col("family") == fam
+        for j, suffix in enumerate(STAT_SUFFIXES):
+            out.append(F.max(F.when(is_f, F.col(f"_s{j}"))).alias(fam + suffix))
+    return per_family.groupBy("station_id", "date").agg(*out)
 
 
 def daily_input(clean: DataFrame, membership: DataFrame, discharge: DataFrame) -> DataFrame:

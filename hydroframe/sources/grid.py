@@ -2,7 +2,9 @@
 
 Yearly grid files overlap at year ends (the next file repeats the last days).
 For each (variable, date, cell) the row from the file of the date's own year
-wins, found with one grouped ``min_by`` (partial aggregation, no window).
+wins, else the largest value among the other files' rows; both are plain
+conditional maxima, so Spark combines them map-side in a hash aggregate
+without sorting the grid.
 """
 
 from __future__ import annotations
@@ -42,13 +44,17 @@ def clean_grid(grid: DataFrame) -> DataFrame:
     variable = F.col("variable")
     date = F.to_date("ts")
     file_year = F.regexp_extract("source_file", r"(\d{4})", 1)
-    other_year = F.coalesce(file_year != F.year(date).cast("string"), F.lit(True))
+    own_year = F.coalesce(file_year == F.year(date).cast("string"), F.lit(False))
     rows = (grid.filter(variable.isin(list(VARIABLE_FAMILY)))
             .select(family_of(variable).alias("family"), date.alias("date"), "x", "y",
                     converted_value(variable, nan_to_null("value")).alias("value"),
-                    F.struct(other_year.alias("o"), F.col("source_file").alias("f")).alias("_rank")))
+                    own_year.alias("_own")))
     return (rows.groupBy("family", "date", "x", "y")
-            .agg(F.min_by("value", "_rank").alias("value")))
+            .agg(F.max("_own").alias("_has_own"),
+                 F.max(F.when(F.col("_own"), F.col("value"))).alias("_own_value"),
+                 F.max(F.when(~F.col("_own"), F.col("value"))).alias("_other_value"))
+            .select("family", "date", "x", "y",
+                    F.when(F.col("_has_own"), F.col("_own_value")).otherwise(F.col("_other_value")).alias("value")))
 
 
 def write_clean_grid(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
