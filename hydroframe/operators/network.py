@@ -28,6 +28,7 @@ def upstream_closure(origins: DataFrame, basins: DataFrame, max_rounds: int = 10
     edges = basins.select(F.col("basin_id").alias("child"), F.col("next_down_id").alias("parent"))
     visited = origins.select("station_id", "basin_id", F.lit(0).alias("depth")).distinct()
     frontier = visited
+    held: list[DataFrame] = []   # cached frontiers not yet covered by a checkpoint
     for round_no in range(1, max_rounds + 1):
         step = (frontier.join(edges, frontier.basin_id == edges.parent)
                 .select("station_id", F.col("child").alias("basin_id")).distinct())
@@ -37,11 +38,16 @@ def upstream_closure(origins: DataFrame, basins: DataFrame, max_rounds: int = 10
             fresh = cut_lineage(fresh)
         else:
             fresh = fresh.cache()
+            held.append(fresh)
         if fresh.isEmpty():
             break
         visited = visited.unionByName(fresh)
         if round_no % CHECKPOINT_EVERY == 0:
             visited = cut_lineage(visited)
+            # The checkpoint now holds everything the cached frontiers fed into.
+            for df in held:
+                df.unpersist()
+            held = []
         frontier = fresh
     return visited
 

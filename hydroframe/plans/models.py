@@ -8,6 +8,7 @@ than rebuilt from the weather grid for every use.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def write_models(model_rows: DataFrame, path: str) -> None:
     :func:`read_models`; older versions are left in place and never
     overwritten while they may be read.
     """
-    version = model_rows.sparkSession.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
+    version = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     model_rows.write.mode("errorifexists").parquet(os.path.join(path, f"version={version}"))
 
 
