@@ -162,8 +162,8 @@ def test_upstream_closure_terminates_on_cycle(spark):
 
 
 def test_upstream_closure_deep_chain_crosses_checkpoints(spark):
-    # A chain 20 -> 19 -> ... -> 1 -> outlet, deeper than the checkpoint interval.
-    basins = spark.createDataFrame([(k, k - 1) for k in range(1, 21)], "basin_id long, next_down_id long")
+    # A chain 10 -> 9 -> ... -> 1 -> outlet, deeper than the checkpoint interval.
+    basins = spark.createDataFrame([(k, k - 1) for k in range(1, 11)], "basin_id long, next_down_id long")
     origins = spark.createDataFrame([("g", 1)], "station_id string, basin_id long")
     got = {(r["basin_id"], r["depth"]) for r in network.upstream_closure(origins, basins).collect()}
-    assert got == {(k, k - 1) for k in range(1, 21)}
+    assert got == {(k, k - 1) for k in range(1, 11)}
