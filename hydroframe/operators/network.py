@@ -3,9 +3,10 @@
 The network is a table of edges ``basin_id -> next_down_id`` (0 drains out).
 Traversals are frontier joins driven from the Spark driver: each round joins
 the current frontier with the edges and removes basins already visited, so
-cycles terminate and work is proportional to the basins reached.  Every few
-rounds the visited set is checkpointed to the shared checkpoint folder to cut
-the lineage.
+cycles terminate and work is proportional to the basins reached.  Each
+frontier is checkpointed to the shared checkpoint folder, so every round's
+plan is a flat union of materialised frontiers, and every few rounds the
+visited set itself is compacted into one checkpoint.
 """
 
 from __future__ import annotations
@@ -26,28 +27,21 @@ def upstream_closure(origins: DataFrame, basins: DataFrame, max_rounds: int = 10
     the origin, the smallest one when a basin is reachable several ways.
     """
     edges = basins.select(F.col("basin_id").alias("child"), F.col("next_down_id").alias("parent"))
-    visited = origins.select("station_id", "basin_id", F.lit(0).alias("depth")).distinct()
+    visited = cut_lineage(origins.select("station_id", "basin_id", F.lit(0).alias("depth")).distinct())
     frontier = visited
-    held: list[DataFrame] = []   # cached frontiers not yet covered by a checkpoint
     for round_no in range(1, max_rounds + 1):
         step = (frontier.join(edges, frontier.basin_id == edges.parent)
                 .select("station_id", F.col("child").alias("basin_id")).distinct())
-        fresh = step.join(visited.select("station_id", "basin_id"), ["station_id", "basin_id"], "left_anti") \
-            .withColumn("depth", F.lit(round_no))
-        if round_no % CHECKPOINT_EVERY == 0:
-            fresh = cut_lineage(fresh)
-        else:
-            fresh = fresh.cache()
-            held.append(fresh)
+        # Each new frontier is materialised, so the next round's plan starts
+        # from it instead of nesting every earlier round (which would double
+        # the plan with each level).
+        fresh = cut_lineage(step.join(visited.select("station_id", "basin_id"), ["station_id", "basin_id"],
+                                      "left_anti").withColumn("depth", F.lit(round_no)))
         if fresh.isEmpty():
             break
         visited = visited.unionByName(fresh)
         if round_no % CHECKPOINT_EVERY == 0:
             visited = cut_lineage(visited)
-            # The checkpoint now holds everything the cached frontiers fed into.
-            for df in held:
-                df.unpersist()
-            held = []
         frontier = fresh
     return visited
 
@@ -66,16 +60,12 @@ def network_faults(basins: DataFrame) -> DataFrame:
     healthy = upstream_closure(nodes.filter(F.col("next_down_id") == 0)
                                .select(F.lit("outlet").alias("station_id"), "basin_id"), nodes)
     faulty = nodes.join(healthy.select("basin_id"), "basin_id", "left_anti")
-    remaining = faulty.join(dangling, "basin_id", "left_anti").cache()
-    rounds = 0
+    remaining = cut_lineage(faulty.join(dangling, "basin_id", "left_anti"))
     while True:
-        rounds += 1
         fed = remaining.select(F.col("next_down_id").alias("basin_id")).distinct()
-        peeled = remaining.join(fed, "basin_id", "left_semi")
-        if rounds % CHECKPOINT_EVERY == 0:
-            peeled = cut_lineage(peeled)
-        else:
-            peeled = peeled.cache()
+        # Materialised every round: the plan uses ``remaining`` twice, so
+        # without it the plan would double with each round.
+        peeled = cut_lineage(remaining.join(fed, "basin_id", "left_semi"))
         if peeled.count() == remaining.count():
             break
         remaining = peeled
