@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,18 +41,24 @@ def build_session(master: str | None = None, app_name: str = "hydroframe",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, setting a local one only if unset.
+    """Return the session's checkpoint folder, setting it at most once.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared, fault-tolerant folder
-    and is always used as given.  Only when nothing is configured (local runs
-    and tests) a fresh folder is made under the system temporary directory.
+    On a cluster ``spark.checkpoint.dir`` must name a shared, fault-tolerant
+    folder.  Only a local session that sets none gets a fresh folder under the
+    system temporary directory; a cluster without the setting is an error,
+    because its executors could not read each other's files.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="hydroframe-ckpt-")
     sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
