@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
+#: What the vocabulary's tokens at the end of a word end with.
+WORD_END = "</w>"
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids array<int>")
 
@@ -47,6 +49,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self._ids: dict[str, bytes] = {}
         self._held = 0
         self._max_held = max_held
@@ -55,15 +59,27 @@ class WordTokenizer:
         self._ids[word] = ids
         self._held += 150 + len(word) + len(ids)
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode parts: those of letters alone in one call, told apart by the tokens that end a word."""
+        words = [part for part in parts if part.isalpha()]
+        ids = np.asarray(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) == len(words):
+            data = ids.tobytes()
+            for word, start, end in zip(words, [0, *ends[:-1].tolist()], ends.tolist(), strict=False):
+                self._remember(word, data[4 * start:4 * end])
+            parts = [part for part in parts if not part.isalpha()]
+        for part, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self._remember(part, np.asarray(found.ids, dtype="<u4").tobytes())
+
     def encode(self, text: str) -> bytes:
         if self._held > self._max_held:
             self._ids.clear()
             self._held = 0
         words = text.replace("\n", " ").split(" ")
-        parts = {word: _parts(word) for word in set(words) if word not in self._ids}
-        new = list({part for own in parts.values() for part in own if part not in self._ids})
-        for part, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self._remember(part, np.asarray(found.ids, dtype="<u4").tobytes())
+        parts = {word: _parts(word) for word in words if word not in self._ids}
+        if parts:
+            self._learn(list({part for own in parts.values() for part in own if part not in self._ids}))
         for word, own in parts.items():
             if word not in self._ids:
                 self._remember(word, b"".join(map(self._ids.__getitem__, own)))
