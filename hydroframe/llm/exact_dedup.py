@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from hydroframe.llm.common import ascii_lower, free_name, small_side
 from hydroframe.session import scratch_path
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; each task closes its store when done, so that open stores don't pile up on a machine.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 LOWEST_ID = -(2**63)
 
 
@@ -30,11 +34,21 @@ def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _repeated_digests(keys: DataFrame, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the key files at ``folder``/keys through the digest state; digests seen again."""
+def _write_repeated_digests(keys: DataFrame, folder: str, files_per_batch: int) -> None:
+    """Stream the key files at ``folder``/keys through the digest state.
+
+    Each micro-batch writes the digests that it found again to its own folder
+    below ``folder``/repeated, which a replayed batch writes anew.
+    """
     spark = keys.sparkSession
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+    def write(batch: DataFrame, number: int) -> None:
+        (batch.where("seen > 1").select("digest")
+         .write.mode("overwrite").parquet(f"{folder}/repeated/batch={number}"))
+
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         arriving = (spark.readStream.schema(keys.schema)
                     .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/keys"))
@@ -42,16 +56,12 @@ def _repeated_digests(keys: DataFrame, folder: str, files_per_batch: int) -> Dat
             F.count(F.lit(1)).alias("seen"),
             F.max("order_id").alias("order_id"),
             F.max_by("position", "order_id").alias("position"))
-        query = (state.writeStream.format("noop").outputMode("update")
-                 .option("checkpointLocation", f"{folder}/state")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.lastProgress is None and query.exception() is None:
-            return keys.select("digest").limit(0)
-        held = spark.read.format("statestore").load(f"{folder}/state")
+        (state.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{folder}/state")
+         .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
-    return held.where(F.col("value.count") > 1).select(F.col("key.digest").alias("digest"))
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -77,8 +87,8 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows.drop("content").write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
 
-    _repeated_digests(keys, folder, files_per_batch).write.parquet(f"{folder}/repeated")
-    repeated = small_side(spark.read.parquet(f"{folder}/repeated"))
+    _write_repeated_digests(keys, folder, files_per_batch)
+    repeated = small_side(spark.read.schema("digest string").parquet(f"{folder}/repeated/*").distinct())
     hits = rows.join(repeated, "digest")
     (hits.groupBy("digest", "content")
      .agg(F.count(F.lit(1)).alias("size"), F.max("order_id").alias("keep_order"),
