@@ -22,7 +22,7 @@ def free_name(df: DataFrame, stem: str) -> str:
     return name
 
 
-def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a written table of narrow rows for broadcast if a count proves it small.
 
     Beyond ``max_rows`` the table is returned as it is and the join shuffles.

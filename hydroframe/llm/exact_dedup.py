@@ -96,14 +96,12 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
      .write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
+    found = keys.join(small_side(classes.drop("content")), "digest", "left")
     # Different texts under one digest are told apart by the text itself.
-    texts = classes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts"))
-    clashing = texts.where("texts > 1").select("digest")
-    found = (keys.join(clashing, "digest", "left_anti")
-             .join(classes.drop("content"), "digest", "left"))
+    clashing = classes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest")
     if not clashing.isEmpty():
         apart = hits.join(clashing, "digest", "left_semi").join(classes, ["digest", "content"])
-        found = found.unionByName(apart.select(*found.columns))
+        found = found.join(clashing, "digest", "left_anti").unionByName(apart.select(*found.columns))
     size = F.coalesce("size", F.lit(1).cast("long"))
     kept = F.coalesce(F.col("keep_position") == F.col("position"), F.lit(True))
     keep_order = F.coalesce("keep_order", "order_id")
