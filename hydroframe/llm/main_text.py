@@ -26,7 +26,6 @@ from hydroframe.llm.blocks import Block, invented_page, read_blocks
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 24, 32
 INPUTS = PATH_SIZE + WORD_SIZE + 3
-FALLBACK = ["The river rose after a week of rain.", "Readings are taken every hour.", "No change is expected."]
 
 
 @lru_cache(maxsize=200_000)
@@ -151,12 +150,19 @@ class BlockLabeller:
         return [score[:len(page), i, 0] > 0 for i, page in enumerate(pages)]
 
 
+def _invented_sentences(rng: np.random.Generator, count: int = 300) -> list[str]:
+    """Sentences of random letters, so that the network can't go by known words alone."""
+    word = lambda: "".join(rng.choice(list("aeioulnrstdmpchg"), rng.integers(1, 10)))
+    return [" ".join(word() for _ in range(rng.integers(1, 14))).capitalize() + "." for _ in range(count)]
+
+
 def train_labeller(sentences: list[str], pages: int = 2000, epochs: int = 8, seed: int = 11) -> BlockLabeller:
-    """Train on ``pages`` invented pages made of ``sentences``."""
+    """Train on ``pages`` invented pages made of ``sentences`` and some of random letters."""
     rng = np.random.default_rng(seed)
+    sentences = [*sentences, *_invented_sentences(rng)]
     examples = []
     for _ in range(pages):
-        html, labels = invented_page(sentences or FALLBACK, rng)
+        html, labels = invented_page(sentences, rng)
         blocks = read_blocks(html)
         if len(blocks) == len(labels):  # not where a sentence was itself read as markup
             examples.append((np.array([_block_vector(b) for b in blocks]), np.array(labels, np.float32)))

@@ -89,8 +89,9 @@ class WordTokenizer:
 def _parts(word: str) -> tuple[str, ...]:
     """The lower-cased letters and the signs after them, or the word as it is."""
     found = PLAIN_WORD.fullmatch(word)
-    if found and found[1].isalpha() and "\u03a3" not in word:  # the case of a final sigma depends on its place
-        return found[1].lower(), found[2]
+    letters = found[1].lower() if found else ""
+    if letters.isalpha() and "\u03a3" not in word:  # the case of a final sigma depends on its place
+        return letters, found[2]
     return (word,)
 
 
