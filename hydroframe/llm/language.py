@@ -4,8 +4,8 @@ A text is a vector of its letter trigrams, hashed into a fixed number of
 buckets, weighted by TF-IDF and scaled to length one.  Document frequencies
 cover all labelled texts.  The vectors of a bounded sample of each language are
 clustered by cosine, so that one language may have several kinds of text.  The
-closest centroid names the language.  A text farther from it than that
-centroid's own members, by a margin, is rejected.
+closest centroid names the language.  A text farther from it than any of the
+language's own, by a margin, is rejected.
 """
 
 from __future__ import annotations
@@ -93,11 +93,10 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def _clusters(vectors: np.ndarray, clusters: int, steps: int = 20) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means, begun from vectors far from each other; the centroids and each vector's own."""
-    chosen = [vectors.mean(axis=0)]
-    for _ in range(min(clusters, len(vectors)) - 1):
-        chosen.append(vectors[np.max(vectors @ np.array(chosen).T, axis=1).argmin()])
-    centres = np.array(chosen)
+    """Spherical k-means, begun from typical to unusual vectors; the centroids and each vector's own."""
+    unusual = np.argsort(-(vectors @ vectors.mean(axis=0)), kind="stable")
+    clusters = min(clusters, len(vectors))
+    centres = vectors[unusual[[(2 * k + 1) * len(vectors) // (2 * clusters) for k in range(clusters)]]]
     for _ in range(steps):
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
         own = (vectors @ centres.T).argmax(axis=1)
@@ -108,13 +107,13 @@ def _clusters(vectors: np.ndarray, clusters: int, steps: int = 20) -> tuple[np.n
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-                  sample_per_language: int = 500, clusters: int = 4, tolerance: float = 0.5) -> LanguageModel:
+                  sample_per_language: int = 500, clusters: int = 4, tolerance: float = 0.3) -> LanguageModel:
     """Learn from the rows of ``labelled`` whose language is not null.
 
     Document frequencies count every such row.  Centroids come from about
     ``sample_per_language`` rows of each language, picked by a hash of their place
-    in the input.  A centroid accepts texts down to ``tolerance`` times the lowest
-    cosine among its sampled members.  The number of languages, not of rows,
+    in the input.  A language accepts texts down to ``tolerance`` times the lowest
+    cosine of its sample to the closest centroid.  The number of languages, not of rows,
     bounds what reaches the driver.
     """
     rows = labelled.where(F.col(language_column).isNotNull())
@@ -141,7 +140,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
         vectors = np.array([_weighted(c, idf) for c in counts])
         centres, own = _clusters(vectors, clusters)
         near = np.einsum("ij,ij->i", vectors, centres[own])
-        return pd.DataFrame([(key[0], centre.tolist(), tolerance * near[own == k].min())
+        return pd.DataFrame([(key[0], centre.tolist(), tolerance * near.min())
                              for k, centre in enumerate(centres) if (own == k).any()],
                             columns=["language", "centroid", "lowest"])
 
