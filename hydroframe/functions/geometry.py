@@ -2,10 +2,10 @@
 
 Outlines are nested arrays of rings (``array<array<array<struct<x, y>>>>``:
 parts, rings, points; rings closed).  Instead of testing every point against
-every polygon, both sides are cut into horizontal bands: an edge is listed in
-each band its y-range touches and a point in the one band it falls in, so an
-equi-join on (polygon, band) pairs a point only with the edges that can cross
-its horizontal ray.  The even-odd rule over all rings and parts then counts
+every polygon, points first meet the boxes of shapes on square tiles.  Both sides are
+then cut into horizontal bands: an edge is listed in each band its y-range touches
+and a point in the one band it falls in, so an equi-join on (polygon, band) pairs a
+point only with the edges that can cross its horizontal ray.  The even-odd rule over all rings and parts then counts
 holes and detached parts correctly.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tile edge of the join between points and the boxes of shapes, in polygon units.
+TILE = 0.5
 # Default band height in polygon units (degrees for lon/lat outlines).
 DEFAULT_BAND = 0.05
 # Distance below which a point counts as lying on an edge, in polygon units.
@@ -66,13 +68,14 @@ def locate_points(points: DataFrame, point_keys: list[str], px: str, py: str,
     Points inside or on a shape are the rows with ``inside or on_edge``.
     """
     boxes = bounding_boxes(edges, shape_keys)
-    box_bands = boxes.select(
-        *shape_keys, "min_x", "max_x", "min_y", "max_y",
-        F.explode(F.sequence(_band(F.col("min_y"), band), _band(F.col("max_y"), band))).alias("_band"))
-    pts = points.select(*point_keys, F.col(px).alias("_px"), F.col(py).alias("_py")) \
-        .withColumn("_band", _band(F.col("_py"), band))
+    box_tiles = boxes
+    for axis in ("x", "y"):
+        tiles = F.sequence(_band(F.col(f"min_{axis}"), TILE), _band(F.col(f"max_{axis}"), TILE))
+        box_tiles = box_tiles.withColumn(f"_t{axis}", F.explode(tiles))
+    pts = points.select(*point_keys, F.col(px).alias("_px"), F.col(py).alias("_py")).withColumns(
+        {"_band": _band(F.col("_py"), band), "_tx": _band(F.col("_px"), TILE), "_ty": _band(F.col("_py"), TILE)})
     candidates = (
-        pts.join(box_bands, "_band")
+        pts.join(box_tiles, ["_tx", "_ty"])
         .filter((F.col("_px") >= F.col("min_x")) & (F.col("_px") <= F.col("max_x"))
                 & (F.col("_py") >= F.col("min_y")) & (F.col("_py") <= F.col("max_y")))
         .select(*shape_keys, *point_keys, "_px", "_py", "_band")

@@ -8,10 +8,11 @@ spreads even a catchment covering a whole region over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroframe.operators.discharge import trailing_mean, trailing_sum
+from hydroframe.operators.series import fill_calendar
 from hydroframe.schemas import DAILY_COLUMNS, FAMILIES, QUANTILES, STAT_SUFFIXES
 
 # Trailing reducer of each family: block mean for temperature and snow, block
@@ -70,9 +71,8 @@ def weather_stats(clean: DataFrame, membership: DataFrame) -> DataFrame:
     return per_family.groupBy("station_id", "date").agg(*out)
 
 
-def daily_input(clean: DataFrame, membership: DataFrame, discharge: DataFrame) -> DataFrame:
+def daily_input(weather: DataFrame, discharge: DataFrame) -> DataFrame:
     """The model input table: 20 weather statistics and discharge Q per station and day."""
-    weather = weather_stats(clean, membership)
     q = discharge.select("station_id", "date", F.col("q").alias("Q"))
     return weather.join(q, ["station_id", "date"]).select("station_id", "date", *DAILY_COLUMNS, "Q")
 
@@ -153,28 +153,36 @@ def _family_index():
     return expr
 
 
-def _assemble(keyed: DataFrame, slots: int) -> DataFrame:
-    """Dense array per (station, date) from (slot index, value) rows; absent slots are null."""
-    grouped = keyed.groupBy("station_id", "date", "nx", "ny", "ncell").agg(
-        F.map_from_entries(F.collect_list(F.struct("_slot", "_val"))).alias("_m"))
-    total = F.col("ncell") * slots
-    return grouped.select("station_id", "date", F.col("nx").cast("int"), F.col("ny").cast("int"),
-                          F.transform(F.sequence(F.lit(0), (total - 1).cast("int")),
-                                      lambda i: F.element_at(F.col("_m"), i)).alias("values"))
+def _dense(slots: Column, total: Column) -> Column:
+    """An array of ``total`` values from (slot, value) pairs in slot order, null between them."""
+    before = F.concat(F.array(F.lit(-1)), F.slice(slots["slot"], 1, F.size(slots) - 1))
+    gaps = F.arrays_zip(slots["slot"].alias("slot"), slots["value"].alias("value"), before.alias("before"))
+    nothing = F.lit(None).cast("double")
+    filled = F.flatten(F.transform(gaps, lambda g: F.concat(
+        F.array_repeat(nothing, g["slot"] - g["before"] - 1), F.array(g["value"]))))
+    return F.concat(filled, F.array_repeat(nothing, total - F.element_at(slots["slot"], -1) - 1))
 
 
 def daily_cube(clean: DataFrame, membership: DataFrame) -> DataFrame:
-    """Per station and date: all four families' rectangle cells as one flat array.
+    """Per station and grid date: all four families' rectangle cells as one flat array.
 
     Layout is family (T, S, P, E) then cell position; non-member cells and
-    missing values are null.
+    missing values are null.  A date without any value for the station's cells has
+    a row of nulls.
     """
     rect = station_rectangles(clean, membership)
-    keyed = (clean.join(rect, ["x", "y"])
-             .select("station_id", "date", "nx", "ny", "ncell",
-                     (_family_index() * F.col("ncell") + F.col("pos")).cast("int").alias("_slot"),
-                     F.when(F.col("member"), F.col("value")).alias("_val")))
-    return _assemble(keyed.filter(F.col("_slot").isNotNull()), len(FAMILIES))
+    sizes = rect.groupBy("station_id").agg(*[F.max(c).cast("int").alias(c) for c in ("nx", "ny", "ncell")])
+    held = (clean.filter(F.col("value").isNotNull()).join(rect.filter("member"), ["x", "y"])
+            .select("station_id", "date", (_family_index() * F.col("ncell") + F.col("pos")).cast("int").alias("slot"), "value")
+            .filter(F.col("slot").isNotNull())
+            .groupBy("station_id", "date").agg(F.array_sort(F.collect_list(F.struct("slot", "value"))).alias("slots")))
+    total = F.col("ncell") * len(FAMILIES)
+    # Every station has a row for every date of the grid: the pairs are the result's own keys.
+    keys = sizes.crossJoin(clean.select("date").distinct())
+    return keys.join(held, ["station_id", "date"], "left").select(
+        "station_id", "date", "nx", "ny",
+        F.when(F.col("slots").isNull(), F.array_repeat(F.lit(None).cast("double"), total))
+        .otherwise(_dense(F.col("slots"), total)).alias("values"))
 
 
 def cells_wide_long(clean: DataFrame, membership: DataFrame) -> DataFrame:
@@ -204,20 +212,19 @@ def lag_tensor(clean: DataFrame, membership: DataFrame, t_unit: int = 10, t_leng
 
     Layout is family, then lag (oldest first), then cell position.  Block k of
     date d is the rolled value dated d - k * t_unit.  Rows exist where at
-    least one member cell has a complete window at d.
+    least one member cell has a complete window at d.  The lags are taken from each
+    station's daily array, so no grid row is copied.
     """
-    rect = station_rectangles(clean, membership)
-    rolled = rolled_cells(clean, t_unit)
-    lags = F.explode(F.sequence(F.lit(0), F.lit(t_length - 1))).alias("k")
-    shifted = rolled.select("family", "x", "y", "value", lags, "date") \
-        .select("family", "x", "y", "value", "k",
-                F.date_add("date", F.col("k") * t_unit).alias("date"))
-    keyed = (shifted.join(rect, ["x", "y"])
-             .select("station_id", "date", "nx", "ny", "ncell", "member", "k", "value",
-                     ((_family_index() * t_length + (t_length - 1 - F.col("k"))) * F.col("ncell")
-                      + F.col("pos")).cast("int").alias("_slot"),
-                     F.when(F.col("member"), F.col("value")).alias("_val")))
-    complete = (keyed.filter((F.col("k") == 0) & F.col("member") & F.col("value").isNotNull())
-                .select("station_id", "date").distinct())
-    keyed = keyed.join(complete, ["station_id", "date"], "left_semi").filter(F.col("_val").isNotNull())
-    return _assemble(keyed, len(FAMILIES) * t_length)
+    cube = daily_cube(rolled_cells(clean, t_unit), membership)
+    dense = fill_calendar(cube.withColumnRenamed("values", "block"))
+    by_date = Window.partitionBy("station_id").orderBy("date")
+    blocks = dense.select("station_id", "date", "nx", "ny", "_real", "block", F.array(
+        *[F.lag("block", k * t_unit).over(by_date) if k else F.col("block") for k in range(t_length - 1, -1, -1)]).alias("blocks"))
+    cells = F.col("nx") * F.col("ny")
+    nothing = F.array_repeat(F.lit(None).cast("double"), cells)
+
+    def family(i: int) -> Column:
+        return F.flatten(F.transform("blocks", lambda b: F.when(b.isNull(), nothing).otherwise(F.slice(b, cells * i + 1, cells))))
+
+    return (blocks.filter(F.col("_real") & F.exists("block", lambda v: v.isNotNull()))
+            .select("station_id", "date", "nx", "ny", F.concat(*[family(i) for i in range(len(FAMILIES))]).alias("values")))

@@ -33,7 +33,8 @@ MODEL_SCHEMA = (
 LINEAR_SCHEMA = ("station_id string, c double, epsilon double, "
                  "feature_mean array<double>, feature_scale array<double>, target_mean double, "
                  "target_scale double, n_train bigint, weights array<double>, intercept double, train_r2 double")
-SCORE_SCHEMA = "station_id string, fold int, candidate_id int, c double, epsilon double, train_r2 double, val_r2 double"
+SCORE_SCHEMA = ("station_id string, fold int, n_components int, candidate_id int, c double, epsilon double, "
+                "train_r2 double, val_r2 double")
 PREDICTION_SCHEMA = "station_id string, date date, fold int, predicted double, observed double"
 
 
@@ -190,33 +191,33 @@ def _design(pdf: pd.DataFrame, components: int | None, fit_mask: np.ndarray):
     return z, y, float(ym[0]), float(ys[0])
 
 
-def _search_task(grid: list[tuple[int, float, float]], components: int | None):
+def _search_task(grid: list[tuple[int, float, float]], components: list[int] | None):
     def task(pdf: pd.DataFrame) -> pd.DataFrame:
         fit = (pdf["role"] == "fit").to_numpy()
         val = (pdf["role"] == "validate").to_numpy()
         out = []
-        if fit.sum() < 2 or not val.any():
-            return pd.DataFrame(out, columns=["station_id", "fold", "candidate_id", "c", "epsilon",
-                                              "train_r2", "val_r2"])
-        z, y, ym, ys = _design(pdf, components, fit)
-        zf, zv = z[fit], z[val]
-        gamma = svr.scale_gamma(zf)
-        kernel = svr._KernelRows(zf, gamma)
-        zy = (y[fit] - ym) / ys
-        for cid, c, eps in grid:
-            model = svr.fit_kernel_svr(zf, zy, c, eps, gamma, kernel=kernel)
-            sv = zf[model.support]
-            pf = ym + ys * svr.predict_kernel(sv, model.coef, model.intercept, gamma, zf)
-            pv = ym + ys * svr.predict_kernel(sv, model.coef, model.intercept, gamma, zv)
-            out.append((pdf["station_id"].iloc[0], int(pdf["fold"].iloc[0]), cid, c, eps,
-                        svr.r2_score(y[fit], pf), svr.r2_score(y[val], pv)))
-        return pd.DataFrame(out, columns=["station_id", "fold", "candidate_id", "c", "epsilon",
-                                          "train_r2", "val_r2"])
+        if fit.sum() >= 2 and val.any():
+            # The components of the largest size hold those of every smaller one.
+            z, y, ym, ys = _design(pdf, max(components) if components else None, fit)
+            zy = (y[fit] - ym) / ys
+            for size in components or [None]:
+                zf, zv = z[fit, :size], z[val, :size]
+                gamma = svr.scale_gamma(zf)
+                kernel = svr._KernelRows(zf, gamma)
+                for cid, c, eps in grid:
+                    model = svr.fit_kernel_svr(zf, zy, c, eps, gamma, kernel=kernel)
+                    sv = zf[model.support]
+                    pf = ym + ys * svr.predict_kernel(sv, model.coef, model.intercept, gamma, zf)
+                    pv = ym + ys * svr.predict_kernel(sv, model.coef, model.intercept, gamma, zv)
+                    out.append((pdf["station_id"].iloc[0], int(pdf["fold"].iloc[0]), size, cid, c, eps,
+                                svr.r2_score(y[fit], pf), svr.r2_score(y[val], pv)))
+        return pd.DataFrame(out, columns=["station_id", "fold", "n_components", "candidate_id", "c", "epsilon",
+                                          "train_r2", "val_r2"]).astype({"n_components": "Int64"})
     return task
 
 
 def fold_scores(matrix: DataFrame, inner: DataFrame, grid: DataFrame,
-                components: int | None = None) -> DataFrame:
+                components: list[int] | None = None) -> DataFrame:
     """Per station, fold and candidate: r2 on the fold's fit rows and on its validation rows.
 
     One task per (station, fold) ships the rows once and fits every candidate
@@ -228,8 +229,8 @@ def fold_scores(matrix: DataFrame, inner: DataFrame, grid: DataFrame,
 
 
 def tuning_surface(scores: DataFrame) -> DataFrame:
-    """Mean fit and validation r2 per station and candidate, and their gap."""
-    return (scores.groupBy("station_id", "candidate_id", "c", "epsilon")
+    """Mean fit and validation r2 per station, component count and candidate, and their gap."""
+    return (scores.groupBy("station_id", "n_components", "candidate_id", "c", "epsilon")
             .agg(F.avg("train_r2").alias("mean_train_r2"), F.avg("val_r2").alias("mean_val_r2"))
             .withColumn("gap", F.col("mean_train_r2") - F.col("mean_val_r2")))
 

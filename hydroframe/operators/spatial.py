@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroframe.functions import geometry
 from hydroframe.functions.projection import project, unproject
 
 NODATA = -99999.0
-# Half-width, in grid metres, of the window searched for the nearest raster
-# line; gauges further from every raster line fall back to the raster edge.
-NEAREST_SEARCH_M = 20000.0
+# Width, in grid metres, of the buckets in which raster lines are looked up.
+LINE_BUCKET_M = 20000.0
 
 
 def latest_outlines(catchments: DataFrame) -> DataFrame:
@@ -61,32 +60,33 @@ def project_gauges(gauges: DataFrame) -> DataFrame:
     return gauges.select("station_id", x.alias("x"), y.alias("y"))
 
 
-def _nearest_axis(points: DataFrame, axis_values: DataFrame, coord: str, width: float) -> DataFrame:
+def _nearest_axis(points: DataFrame, axis_values: DataFrame, coord: str) -> DataFrame:
     """Nearest value of one raster axis per point (ties to the smaller value).
 
-    Axis values are bucketed by ``width``; a point looks in its own and the two
-    neighbouring buckets (an equi-join), and the raster's extreme values are
-    added as candidates so points beyond the raster snap to its edge.
+    A point is compared with the values in its own bucket and with the closest
+    value in any bucket on either side, so no distance is too far.
     """
-    values = axis_values.select(F.col(coord).alias("_v")).distinct()
-    buckets = values.withColumn("_b", F.floor(F.col("_v") / width))
-    extremes = values.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    probes = points.select("station_id", F.col(coord).alias("_p"),
-                           F.explode(F.array(*[F.floor(F.col(coord) / width) + d for d in (-1, 0, 1)])).alias("_b"))
-    near = probes.join(buckets, "_b").select("station_id", "_p", "_v")
-    edge = (points.select("station_id", F.col(coord).alias("_p")).crossJoin(F.broadcast(extremes))
-            .select("station_id", "_p", F.explode(F.array("_lo", "_hi")).alias("_v")))
-    best = F.min_by("_v", F.struct(F.abs(F.col("_v") - F.col("_p")), F.col("_v")))
-    return near.unionByName(edge).groupBy("station_id").agg(best.alias(coord))
-
-
-def station_elevation(gauges: DataFrame, elevation: DataFrame,
-                      search_m: float = NEAREST_SEARCH_M) -> DataFrame:
+    bucket = F.floor(F.col("value") / LINE_BUCKET_M).alias("bucket")
+    values = axis_values.select(F.col(coord).alias("value")).distinct().select("value", bucket)
+    probes = points.select("station_id", F.col(coord).alias("value")).select("station_id", F.col("value").alias("point"), bucket)
+    ranges = (values.groupBy("bucket").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+              .unionByName(probes.select("bucket").distinct(), allowMissingColumns=True)
+              .groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    along = Window.orderBy("bucket")  # one row per bucket of an axis
+    beside = ranges.select("bucket", F.max("high").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                           F.min("low").over(along.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    sides = probes.join(beside, "bucket").select("station_id", "point", F.explode(F.array("before", "after")).alias("value"))
+    found = sides.filter(F.col("value").isNotNull()).unionByName(
+        probes.join(values, "bucket").select("station_id", "point", "value"))
+    best = F.min_by("value", F.struct(F.abs(F.col("value") - F.col("point")), F.col("value")))
+    return found.groupBy("station_id").agg(best.alias(coord))
+
+
+def station_elevation(gauges: DataFrame, elevation: DataFrame) -> DataFrame:
     """Terrain value at the raster cell nearest to each gauge on each axis."""
     pts = project_gauges(gauges)
     raster = elevation.groupBy("x", "y").agg(F.first("value").alias("value"))
-    nx = _nearest_axis(pts, raster, "x", search_m)
-    ny = _nearest_axis(pts, raster, "y", search_m)
+    nx, ny = _nearest_axis(pts, raster, "x"), _nearest_axis(pts, raster, "y")
     cell = pts.select("station_id").join(nx, "station_id", "left").join(ny, "station_id", "left")
     return (cell.join(raster, ["x", "y"], "left")
             .select("station_id", "x", "y",

@@ -75,11 +75,3 @@ def blocked_folds(matrix: DataFrame, k: int = 4, gap: int = 30) -> DataFrame:
                         F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
             .select("station_id", "date", F.col("fold").cast("int"), role.alias("role"))
             .filter(F.col("role").isNotNull()))
-
-
-def test_fold_of_rows(matrix: DataFrame, k: int = 4) -> DataFrame:
-    """(station_id, date, fold): the contiguous fold each row belongs to."""
-    rows = _numbered(matrix.select("station_id", "date"), ["station_id"])
-    base = F.floor(F.col("n") / k)
-    extra = F.col("n") % k
-    return rows.select("station_id", "date", _fold_of(F.col("r"), base, extra).cast("int").alias("fold"))

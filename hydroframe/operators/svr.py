@@ -5,9 +5,8 @@ and fits here; Spark distributes the tasks.  Two solvers:
 
 * :func:`fit_kernel_svr` -- epsilon-insensitive SVR with an RBF kernel, solved
   in the dual by sequential minimal optimisation with second-order working
-  set selection (Fan, Chen and Lin, 2005).  The kernel is held densely up to
-  ``DENSE_KERNEL_ROWS`` rows and otherwise computed row by row with a
-  bounded cache.
+  set selection (Fan, Chen and Lin, 2005).  The kernel is computed in blocks of
+  rows as they are asked for and kept in a bounded cache.
 * :func:`fit_linear_svr` -- linear SVR with the intercept penalised like a
   weight, solved by dual coordinate descent (Ho and Lin, 2012).
 
@@ -22,13 +21,11 @@ import numpy as np
 
 # Stopping tolerance on the maximal KKT violation of the kernel solver.
 KERNEL_TOL = 1e-3
-# Above this many rows the kernel is not held as one dense matrix.
-DENSE_KERNEL_ROWS = 6000
-# Memory budget of the row cache when the kernel is not dense.
+# Kernel rows computed at once, and memory for those kept.
+KERNEL_BLOCK_ROWS = 256
 KERNEL_CACHE_BYTES = 512 * 1024 * 1024
-# Tolerance and epoch limit of the linear solver.
+# Tolerance of the linear solver.
 LINEAR_TOL = 1e-4
-LINEAR_MAX_EPOCHS = 1000
 _TAU = 1e-12
 
 
@@ -53,25 +50,22 @@ def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
 
 
 class _KernelRows:
-    """Rows of the training kernel, dense when small, cached on demand otherwise."""
+    """Rows of the training kernel, computed in blocks on demand; the oldest block makes room."""
 
     def __init__(self, x: np.ndarray, gamma: float):
         self.x, self.gamma = x, gamma
         self.n = x.shape[0]
-        self.dense = rbf(x, x, gamma) if self.n <= DENSE_KERNEL_ROWS else None
-        self.cache: dict[int, np.ndarray] = {}
-        self.limit = max(2, KERNEL_CACHE_BYTES // (8 * self.n))
+        self.blocks: dict[int, np.ndarray] = {}
+        self.limit = max(2, KERNEL_CACHE_BYTES // (8 * self.n * KERNEL_BLOCK_ROWS))
 
     def row(self, i: int) -> np.ndarray:
-        if self.dense is not None:
-            return self.dense[i]
-        r = self.cache.get(i)
-        if r is None:
-            if len(self.cache) >= self.limit:
-                self.cache.pop(next(iter(self.cache)))
-            r = rbf(self.x[i:i + 1], self.x, self.gamma)[0]
-            self.cache[i] = r
-        return r
+        number, place = divmod(i, KERNEL_BLOCK_ROWS)
+        if number not in self.blocks:
+            if len(self.blocks) >= self.limit:
+                self.blocks.pop(next(iter(self.blocks)))
+            first = number * KERNEL_BLOCK_ROWS
+            self.blocks[number] = rbf(self.x[first:first + KERNEL_BLOCK_ROWS], self.x, self.gamma)
+        return self.blocks[number][place]
 
 
 @dataclass
@@ -84,7 +78,7 @@ class KernelModel:
 
 
 def fit_kernel_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, gamma: float,
-                   tol: float = KERNEL_TOL, max_iter: int = 10_000_000,
+                   tol: float = KERNEL_TOL,
                    kernel: _KernelRows | None = None) -> KernelModel:
     """Epsilon-SVR dual: min 0.5 b'Kb - y'b + eps |b|_1, sum b = 0, -C <= b <= C.
 
@@ -99,7 +93,7 @@ def fit_kernel_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, gamma
     grad = np.concatenate([epsilon - y, epsilon + y])
     idx = np.arange(2 * n)
     qd = np.concatenate([diag, diag])
-    for _ in range(max_iter):
+    while True:
         sg = -s * grad
         up = ((s > 0) & (a < c)) | ((s < 0) & (a > 0))
         low = ((s > 0) & (a > 0)) | ((s < 0) & (a < c))
@@ -193,8 +187,7 @@ def predict_kernel(model_x: np.ndarray, coef: np.ndarray, intercept: float, gamm
 
 
 def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
-                   tol: float = LINEAR_TOL, max_epochs: int = LINEAR_MAX_EPOCHS,
-                   seed: int = 0) -> tuple[np.ndarray, float]:
+                   tol: float = LINEAR_TOL, seed: int = 0) -> tuple[np.ndarray, float]:
     """Linear SVR, epsilon-insensitive loss, intercept penalised as an extra weight.
 
     Minimises ``0.5 (|w|^2 + b^2) + C sum max(0, |y - w.x - b| - eps)`` by dual
@@ -208,7 +201,7 @@ def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
     w = np.zeros(xa.shape[1])
     rng = np.random.default_rng(seed)
     first = None
-    for _ in range(max_epochs):
+    while True:
         violation = 0.0
         for i in rng.permutation(n):
             g = xa[i] @ w - y[i]

@@ -1,9 +1,7 @@
 """Jobs that turn the daily input into rolled features, climatologies and folds.
 
-The rolled daily input feeds several aggregates and joins of one job (means,
-quartiles, analog tags, lagged blocks), so jobs that use it more than once
-materialise it in the shared checkpoint folder first instead of re-deriving
-it from the weather grid for every branch of the plan.
+The rolled daily input, the feature matrix and the scenarios are stored tables: the
+first job that needs one writes it, and the others read it back.
 """
 
 from __future__ import annotations
@@ -14,22 +12,19 @@ from pyspark.sql import functions as F
 from hydroframe.operators import climatology as clim
 from hydroframe.operators import series, splits, substitution
 from hydroframe.plans.spatial import build_daily_input
-from hydroframe.session import cut_lineage
+from hydroframe.sources import store
+from hydroframe.sources.tables import read_table
 
 T_UNIT = 10
 T_LENGTH = 36
 MONTH_UNIT = 30
-MONTH_LENGTH = 12
 MONTH_COLUMNS = series.family_columns(("T", "P", "E"))
 
 
 def rolled(spark: SparkSession, root: str, t_unit: int = T_UNIT) -> DataFrame:
-    return series.rolling_block_stats(build_daily_input(spark, root), t_unit)
-
-
-def stored_rolled(spark: SparkSession, root: str, t_unit: int = T_UNIT) -> DataFrame:
-    """Rolled daily input materialised once for jobs that read it several times."""
-    return cut_lineage(rolled(spark, root, t_unit))
+    """Trailing block statistics of every daily series, stored."""
+    return store.stage(spark, root, f"rolled_{t_unit}",
+                       lambda: series.rolling_block_stats(build_daily_input(spark, root), t_unit))
 
 
 def rolling_block_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -37,14 +32,10 @@ def rolling_block_stats(spark: SparkSession, root: str) -> DataFrame:
     return rolled(spark, root)
 
 
-def matrix(spark: SparkSession, root: str, rolled_input: DataFrame | None = None) -> DataFrame:
-    r = rolled_input if rolled_input is not None else rolled(spark, root)
-    return series.feature_matrix(r, T_UNIT, T_LENGTH)
-
-
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Lagged block features and 30-day mean discharge target per station and date."""
-    return matrix(spark, root)
+    """Lagged block features and 30-day mean discharge target per station and date, stored."""
+    return store.stage(spark, root, "feature_matrix",
+                       lambda: series.feature_matrix(rolled(spark, root), T_UNIT, T_LENGTH), ["station_id"])
 
 
 def direct_lead_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +54,10 @@ def precip_quartile_climatology(spark: SparkSession, root: str) -> DataFrame:
     return clim.precip_quartile_climatology(rolled(spark, root))
 
 
-def scenarios(spark: SparkSession, root: str, strict: bool = False,
-              rolled_input: DataFrame | None = None) -> DataFrame:
-    r = rolled_input if rolled_input is not None else stored_rolled(spark, root)
-    return clim.analog_scenarios(r, strict=strict)
+def scenarios(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Day-of-year weather scenarios of every station, stored without discharge."""
+    return store.stage(spark, root, "strict_scenarios" if strict else "scenarios",
+                       lambda: clim.analog_scenarios(rolled(spark, root), strict=strict))
 
 
 def analog_climatology(spark: SparkSession, root: str) -> DataFrame:
@@ -87,27 +78,25 @@ def monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
 
 def substitute_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Forecast inputs at leads 1-5 under normal, dry and wet climatology."""
-    r = stored_rolled(spark, root)
-    return substitution.substitute_climatology(matrix(spark, root, r), scenarios(spark, root, rolled_input=r),
-                                               T_UNIT, T_LENGTH)
+    return substitution.substitute_climatology(feature_matrix(spark, root), scenarios(spark, root), T_UNIT, T_LENGTH)
 
 
 def month_end_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Month-end rows of the 30-day, no-snow matrix at lead 0."""
-    m = series.direct_lead_matrix(build_daily_input(spark, root), MONTH_UNIT, MONTH_LENGTH, leads=(0,))
+    m = series.direct_lead_matrix(build_daily_input(spark, root), MONTH_UNIT, T_LENGTH, leads=(0,))
     return series.month_end_rows(m).drop("lead")
 
 
 def substitute_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Month-end inputs at leads 1-7 with recent blocks from monthly climatology."""
-    monthly = clim.monthly_climatology(stored_rolled(spark, root, MONTH_UNIT), MONTH_UNIT, MONTH_COLUMNS)
+    monthly = clim.monthly_climatology(rolled(spark, root, MONTH_UNIT), MONTH_UNIT, MONTH_COLUMNS)
     return substitution.substitute_monthly(month_end_matrix(spark, root), monthly,
-                                           MONTH_COLUMNS, MONTH_LENGTH)
+                                           MONTH_COLUMNS, T_LENGTH)
 
 
 def expanding_splits(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward folds of each station's matrix rows."""
-    return splits.expanding_splits(matrix(spark, root), 4, 730, T_UNIT)
+    return splits.expanding_splits(feature_matrix(spark, root), 4, 730, T_UNIT)
 
 
 def inner_validation_split(spark: SparkSession, root: str) -> DataFrame:
@@ -117,11 +106,10 @@ def inner_validation_split(spark: SparkSession, root: str) -> DataFrame:
 
 def blocked_folds(spark: SparkSession, root: str) -> DataFrame:
     """Contiguous folds with purged neighbours."""
-    return splits.blocked_folds(matrix(spark, root), 4, 30)
+    return splits.blocked_folds(feature_matrix(spark, root), 4, 30)
 
 
 def substitute_members(spark: SparkSession, root: str) -> DataFrame:
     """Month-end inputs at leads 1-7 with recent blocks from each seasonal forecast member."""
-    from hydroframe.sources.tables import read_table
     return substitution.substitute_members(month_end_matrix(spark, root), read_table(spark, root, "seasonal_members"),
-                                           MONTH_COLUMNS, MONTH_LENGTH)
+                                           MONTH_COLUMNS, T_LENGTH)

@@ -1,21 +1,18 @@
 """Model jobs: scaling, components, fitting, scoring, tuning and held-out predictions.
 
-The feature matrix feeds several stages of each job (fold keys, then rows), so
-it is materialised once in the shared checkpoint folder and read back rather
-than rebuilt from the weather grid for every use.
+All jobs read the stored feature matrix.  Fitted models and the scores of every fold
+and candidate are stored tables too.
 """
 
 from __future__ import annotations
 
-import os
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.operators import models, splits
 from hydroframe.plans import features as fe
-from hydroframe.session import cut_lineage
+from hydroframe.session import cut_lineage, scratch_path
+from hydroframe.sources import store
 
 FOLDS = 4
 TEST_SIZE = 730
@@ -27,31 +24,26 @@ PCA_COMPONENTS_RANGE = (10, 20, 50)
 MODEL_COLUMNS = ["station_id", "n_train", "n_support", "train_r2"]
 
 
-def stored_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The feature matrix, materialised in the checkpoint folder for reuse."""
-    return cut_lineage(fe.matrix(spark, root))
-
-
 def _outer_splits(matrix: DataFrame) -> DataFrame:
     return splits.expanding_splits(matrix, FOLDS, TEST_SIZE, fe.T_UNIT)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Z-scored target and features per station and walk-forward fold, from train rows."""
-    m = stored_matrix(spark, root)
+    m = fe.feature_matrix(spark, root)
     return models.standardize(m, _outer_splits(m))
 
 
 def pca_features(spark: SparkSession, root: str, n: int = PCA_COMPONENTS) -> DataFrame:
     """Scores on the leading components of each station-fold's standardized train rows."""
-    m = stored_matrix(spark, root)
+    m = fe.feature_matrix(spark, root)
     folds = _outer_splits(m)
     return models.pca_features(models.standardize(m, folds), folds, n)
 
 
 def model_table(spark: SparkSession, root: str) -> DataFrame:
-    """Full model rows (scaler, support vectors, coefficients) per station."""
-    return models.fit_rbf_models(fe.matrix(spark, root))
+    """The stored models (scaler, support vectors, coefficients), one per station."""
+    return store.stage(spark, root, "models", lambda: models.fit_rbf_models(fe.feature_matrix(spark, root)))
 
 
 def fit_rbf_models(spark: SparkSession, root: str) -> DataFrame:
@@ -61,48 +53,30 @@ def fit_rbf_models(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_linear_models(spark: SparkSession, root: str) -> DataFrame:
     """Linear model per station: weights, intercept and training r2."""
-    return models.fit_linear_models(fe.matrix(spark, root)).select(
+    return models.fit_linear_models(fe.feature_matrix(spark, root)).select(
         "station_id", "n_train", "weights", "intercept", "train_r2")
 
 
 def score_models(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of each station's stored model on its feature rows."""
-    m = stored_matrix(spark, root)
-    return models.score_models(m, cut_lineage(models.fit_rbf_models(m)))
+    return models.score_models(fe.feature_matrix(spark, root), model_table(spark, root))
 
 
-def write_models(model_rows: DataFrame, path: str) -> None:
-    """Store model rows as a new version of the models table, one folder per version.
-
-    The newest version replaces the previous one for readers of
-    :func:`read_models`; older versions are left in place and never
-    overwritten while they may be read.
-    """
-    version = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    model_rows.write.mode("errorifexists").parquet(os.path.join(path, f"version={version}"))
+def model_store(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Save the models as a new version of ``table``, reload the newest of each station, and summarise it."""
+    path = table or scratch_path(spark, "models")
+    store.write_version(model_table(spark, root), path)
+    return store.newest_version(spark, path, ["station_id"]).select(*MODEL_COLUMNS, "c", "epsilon", "gamma")
 
 
-def read_models(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of each station's model from a models table folder."""
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy("station_id").agg(F.max("version").alias("version"))
-    return rows.join(latest, ["station_id", "version"]).drop("version")
+def search_scores(spark: SparkSession, root: str, components: tuple[int, ...] = ()) -> DataFrame:
+    """The stored scores of every walk-forward fold, component count and candidate."""
+    def build() -> DataFrame:
+        m = fe.feature_matrix(spark, root)
+        inner = splits.inner_validation_split(_outer_splits(m), VALIDATION_SIZE, INNER_GAP)
+        return models.fold_scores(m, inner, models.parameter_grid(spark), list(components) or None)
 
-
-def model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Fit, save as a new table version, reload the newest version, and summarise it."""
-    from hydroframe.session import scratch_path
-    path = scratch_path(spark, "models")
-    write_models(model_table(spark, root), path)
-    return read_models(spark, path).select(*MODEL_COLUMNS, "c", "epsilon", "gamma")
-
-
-def search_scores(spark: SparkSession, root: str, matrix: DataFrame | None = None,
-                  components: int | None = None) -> DataFrame:
-    """Per-fold candidate scores of the walk-forward search (the kept score table)."""
-    m = matrix if matrix is not None else stored_matrix(spark, root)
-    inner = splits.inner_validation_split(_outer_splits(m), VALIDATION_SIZE, INNER_GAP)
-    return models.fold_scores(m, inner, models.parameter_grid(spark), components)
+    return store.stage(spark, root, "-".join(["fold_scores", *map(str, components)]), build)
 
 
 def tuning_surface(spark: SparkSession, root: str) -> DataFrame:
@@ -111,36 +85,38 @@ def tuning_surface(spark: SparkSession, root: str) -> DataFrame:
         "station_id", "candidate_id", "c", "epsilon", "mean_train_r2", "mean_val_r2", "gap")
 
 
-def nested_grid_search(spark: SparkSession, root: str, matrix: DataFrame | None = None) -> DataFrame:
+def nested_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Best (C, epsilon) per station by mean validation r2, with grid-edge flags."""
-    surface = models.tuning_surface(search_scores(spark, root, matrix))
+    surface = models.tuning_surface(search_scores(spark, root))
     return models.best_candidates(surface, models.parameter_grid(spark))
 
 
 def nested_grid_search_pca(spark: SparkSession, root: str,
                            components_range=PCA_COMPONENTS_RANGE) -> DataFrame:
     """Best component count, C and epsilon per station; ties to fewer components."""
-    m = stored_matrix(spark, root)
-    parts = [models.tuning_surface(search_scores(spark, root, m, n)).withColumn("n_components", F.lit(n))
-             for n in components_range]
-    surface = parts[0]
-    for p in parts[1:]:
-        surface = surface.unionByName(p)
+    surface = models.tuning_surface(search_scores(spark, root, tuple(components_range)))
     best = models.best_candidates(surface, models.parameter_grid(spark), ["n_components"])
     return best.select("station_id", F.col("n_components").cast("int"), "c", "epsilon", "best_r2")
 
 
-def out_of_fold_hindcast(spark: SparkSession, root: str) -> DataFrame:
+def out_of_fold_hindcast(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """One held-out prediction per matrix date from blocked folds, with tuned parameters.
 
+    Dates that the modelled-discharge table at ``table`` lacks are added to it.
+
     Stations the walk-forward search cannot tune (too short a record) use the
     default C and epsilon.
     """
-    m = stored_matrix(spark, root)
-    tuned = cut_lineage(nested_grid_search(spark, root, m))
+    m = fe.feature_matrix(spark, root)
+    tuned = cut_lineage(nested_grid_search(spark, root))
     folds = splits.blocked_folds(m, FOLDS, BLOCKED_GAP)
-    preds = models.holdout_predictions(m, folds, tuned)
-    return preds.select("station_id", "date", "fold", "predicted", "observed", F.lit(True).alias("measured"))
+    path = scratch_path(spark, "hindcast")
+    preds = models.holdout_predictions(m, folds, tuned).withColumn("measured", F.lit(True))
+    store.write_version(preds, path)
+    hindcast = store.newest_version(spark, path)
+    store.append_rows(spark, table or f"{path}-modelled", hindcast.select(
+        "station_id", "date", F.col("predicted").alias("discharge"), "measured"), ["station_id", "date"])
+    return hindcast.select("station_id", "date", "fold", "predicted", "observed", "measured")
 
 
 def scenario_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -154,12 +130,13 @@ def scenario_backtest(spark: SparkSession, root: str) -> DataFrame:
     from hydroframe.operators import substitution
     from hydroframe.operators.discharge import discharge_band
 
-    rolled = fe.stored_rolled(spark, root)
-    m = cut_lineage(fe.matrix(spark, root, rolled))
+    rolled = fe.rolled(spark, root)
+    m = fe.feature_matrix(spark, root)
     folds = _outer_splits(m)
-    tuned = nested_grid_search(spark, root, m)
-    scen = fe.scenarios(spark, root, rolled_input=rolled)
-    shifted = substitution.substitute_climatology(m, scen, fe.T_UNIT, fe.T_LENGTH)
+    tuned = nested_grid_search(spark, root)
+    tested = m.join(folds.filter(F.col("role") == "test").select("station_id", "date").distinct(),
+                    ["station_id", "date"], "left_semi")
+    shifted = substitution.substitute_climatology(tested, fe.scenarios(spark, root), fe.T_UNIT, fe.T_LENGTH)
     preds = models.scenario_backtest(m, folds, shifted, tuned)
     band = discharge_band(rolled.select("station_id", "date", F.col("Q").alias("observed"))).drop("n_years")
     return (preds.withColumn("doy", doy("date")).join(band, ["station_id", "doy"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hydroframe.operators import daily_input as di
 from hydroframe.operators import network, spatial
-from hydroframe.sources import grid
+from hydroframe.sources import grid, store
 from hydroframe.sources.tables import read_table
 from hydroframe.plans.telemetry import daily
 
@@ -18,8 +18,10 @@ def project_gauges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_weather_grid(spark: SparkSession, root: str) -> DataFrame:
-    """One clean value per family, date and cell."""
-    return grid.clean_grid(read_table(spark, root, "weather_grid"))
+    """The stored clean grid: one value per family, date and cell, a folder per family and year."""
+    return store.stage(spark, root, "clean_grid",
+                       lambda: grid.clean_grid(read_table(spark, root, "weather_grid")).withColumn("year", F.year("date")),
+                       ["family", "year"]).drop("year")
 
 
 def mask_glaciers(spark: SparkSession, root: str) -> DataFrame:
@@ -28,9 +30,9 @@ def mask_glaciers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def membership(spark: SparkSession, root: str) -> DataFrame:
-    """(station_id, x, y) of every weather-grid cell inside a catchment outline."""
-    return spatial.cell_membership(read_table(spark, root, "weather_grid"),
-                                   read_table(spark, root, "catchments"))
+    """(station_id, x, y) of every weather-grid cell inside a catchment outline, stored."""
+    return store.stage(spark, root, "cell_membership", lambda: spatial.cell_membership(
+        read_table(spark, root, "weather_grid"), read_table(spark, root, "catchments")))
 
 
 def catchment_cell_membership(spark: SparkSession, root: str) -> DataFrame:
@@ -87,13 +89,28 @@ def delineate_catchments(spark: SparkSession, root: str) -> DataFrame:
     return network.delineate(closure(spark, root), read_table(spark, root, "subbasins"))
 
 
-def weather_stats(spark: SparkSession, root: str) -> DataFrame:
-    return di.weather_stats(clean_weather_grid(spark, root), membership(spark, root))
+def weather_stats(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """Per-family spatial statistics per station and grid day, stored by station.
 
+    Only stations without stored statistics are worked on, unless ``rebuild``.
+    """
+    members = membership(spark, root)
 
-def build_daily_input(spark: SparkSession, root: str) -> DataFrame:
-    """Per-family spatial statistics and discharge per station and day."""
-    return di.daily_input(clean_weather_grid(spark, root), membership(spark, root), daily(spark, root))
+    def build(stations: DataFrame) -> DataFrame:
+        own = members.join(stations, "station_id", "left_semi")
+        return di.weather_stats(grid.clean_cells(read_table(spark, root, "weather_grid"), own), own)
+
+    return store.stage_by_station(spark, root, "weather_stats", members, build, rebuild)
+
+
+def build_daily_input(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    """Per-family spatial statistics and discharge per station and day, stored by station."""
+    weather, discharge = weather_stats(spark, root, rebuild), daily(spark, root)
+
+    def build(stations: DataFrame) -> DataFrame:
+        return di.daily_input(weather.join(stations, "station_id", "left_semi"), discharge)
+
+    return store.stage_by_station(spark, root, "daily_input", membership(spark, root), build, rebuild)
 
 
 def spatial_mean_input(spark: SparkSession, root: str) -> DataFrame:

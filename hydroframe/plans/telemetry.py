@@ -7,28 +7,39 @@ from pyspark.sql import functions as F
 
 from hydroframe.functions.calendar import calendar_columns
 from hydroframe.operators import discharge as ops
-from hydroframe.sources import exports, telemetry
+from hydroframe.session import scratch_path
+from hydroframe.sources import exports, store, telemetry
 from hydroframe.sources.tables import read_table
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily discharge (station_id, date, q, n_readings) from the telemetry table."""
-    return telemetry.daily_discharge(read_table(spark, root, "gauge_readings"))
+    """The stored daily discharge (station_id, date, q, n_readings), a folder per station."""
+    return store.stage(spark, root, "daily_discharge",
+                       lambda: telemetry.daily_discharge(read_table(spark, root, "gauge_readings")), ["station_id"])
 
 
 def ingest_gauge_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Validated daily mean discharge per gauge and day."""
+    """Validated daily mean discharge per gauge and day; rejected readings go to quarantine."""
+    quarantine_gauge_readings(spark, root)
     return daily(spark, root).select("station_id", "date", "q", "n_readings")
 
 
 def quarantine_gauge_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Telemetry rows that fail validation, with the first failing rule."""
-    return telemetry.quarantine(read_table(spark, root, "gauge_readings"))
+    """The stored quarantine: telemetry rows that fail validation, with the first failing rule."""
+    return store.stage(spark, root, "quarantined_readings",
+                       lambda: telemetry.quarantine(read_table(spark, root, "gauge_readings")))
 
 
-def upsert_gauge_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state table: latest received version of each reading key."""
-    return telemetry.current_state(read_table(spark, root, "gauge_readings"))
+def upsert_gauge_readings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the telemetry into the current-state table at ``table``, by default a new one.
+
+    Readings not yet held join the table's log, and the state that follows is its
+    next version; merging the same readings again leaves its rows as they are.
+    """
+    path = table or scratch_path(spark, "current-readings")
+    log = store.append_rows(spark, f"{path}/readings", read_table(spark, root, "gauge_readings"), ["reading_id"])
+    store.write_version(telemetry.current_state(log), f"{path}/current")
+    return store.newest_version(spark, f"{path}/current")
 
 
 def hot_gauge_daily_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ from hydroframe.operators import hindcast_store as store
 from hydroframe.operators import verification as ver
 from hydroframe.plans import telemetry as tel
 from hydroframe.plans.telemetry import daily
+from hydroframe.session import scratch_path
+from hydroframe.sources import store as stored
 from hydroframe.sources.tables import read_table
 
 
@@ -64,7 +66,9 @@ def station_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_modelled(spark: SparkSession, root: str) -> DataFrame:
-    return store.dedupe_modelled(read_table(spark, root, "modelled_discharge"))
+    """The stored hindcast with one row per station and date, written as a new table version."""
+    repaired = store.dedupe_modelled(read_table(spark, root, "modelled_discharge"))
+    return stored.write_version(repaired, scratch_path(spark, "modelled-discharge"))
 
 
 def dedupe_issued_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +99,7 @@ def block_length_comparison(spark: SparkSession, root: str) -> DataFrame:
     return ver.block_length_comparison(scores)
 
 
-def append_modelled(spark: SparkSession, root: str) -> DataFrame:
+def append_modelled(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Stored hindcast after an idempotent append of a batch of new rows.
 
     The batch is each station's last 10 stored days plus the same rows moved
@@ -106,19 +110,28 @@ def append_modelled(spark: SparkSession, root: str) -> DataFrame:
     recent = (target.join(last, "station_id")
               .filter(F.col("date") > F.date_sub("_last", 10)).drop("_last"))
     batch = recent.unionByName(recent.withColumn("date", F.date_add("date", 10)))
-    return store.append_new_keys(target, batch, store.MODELLED_KEY)
+    path = table or scratch_path(spark, "modelled-discharge")
+    if not stored.is_stored(spark, path):
+        stored.write_table(target, path)
+    return stored.append_rows(spark, path, batch, store.MODELLED_KEY).select(*target.columns)
 
 
 def retract_unmeasured(spark: SparkSession, root: str) -> DataFrame:
     """Stored hindcast without its unmeasured rows."""
-    return store.retract(read_table(spark, root, "modelled_discharge"), "unmeasured")
+    kept = store.retract(read_table(spark, root, "modelled_discharge"), "unmeasured")
+    return stored.write_version(kept, scratch_path(spark, "modelled-discharge"))
 
 
-def append_metrics(spark: SparkSession, root: str, run_id: str = "run-0001") -> DataFrame:
-    """Score rows of one run: R² series and lead-0 low-flow skill with the last modelled date."""
+def append_metrics(spark: SparkSession, root: str, run_id: str = "run-0001", table: str | None = None) -> DataFrame:
+    """Score rows of one run, added to the results table; those of a repeated run id take their place.
+
+    Rows hold the R² series and lead-0 low-flow skill with the last modelled date.
+    """
     verif = forecast_verification(spark, root)
-    return store.metrics_rows(run_id, ver.r2_by_lead(verif), ver.low_flow_skill(verif),
-                              station_high_water_marks(spark, root))
+    path = table or scratch_path(spark, "metrics")
+    stored.write_version(store.metrics_rows(run_id, ver.r2_by_lead(verif), ver.low_flow_skill(verif),
+                                            station_high_water_marks(spark, root)), path)
+    return stored.newest_version(spark, path, ["run_id"])
 
 
 # Plain-SQL statements of the verification table and its scores, over the raw

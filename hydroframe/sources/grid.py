@@ -57,17 +57,9 @@ def clean_grid(grid: DataFrame) -> DataFrame:
                     F.when(F.col("_has_own"), F.col("_own_value")).otherwise(F.col("_other_value")).alias("value")))
 
 
-def write_clean_grid(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the clean grid compacted and partitioned by family and year.
-
-    Rows are clustered by cell and date within each partition so that scans
-    by family and year prune partitions and Parquet statistics on x and y
-    skip row groups.
-    """
-    (clean.withColumn("year", F.year("date"))
-     .repartition("family", "year")
-     .sortWithinPartitions("x", "y", "date")
-     .write.mode(mode).partitionBy("family", "year").parquet(path))
+def clean_cells(grid: DataFrame, cells: DataFrame) -> DataFrame:
+    """The clean grid on the given cells (x, y) alone, left out before anything is shuffled by date."""
+    return clean_grid(grid.join(cells.select("x", "y").distinct(), ["x", "y"], "left_semi"))
 
 
 def mask_glaciers(clean: DataFrame, mask: DataFrame) -> DataFrame:

@@ -97,16 +97,6 @@ def current_state(readings: DataFrame) -> DataFrame:
         "quality", "received_at", "versions")
 
 
-def merge_readings(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Append a batch to an append-only reading log, skipping reading ids already held.
-
-    The current state is ``current_state(log)``; appending the same batch twice
-    gives the same log.
-    """
-    new_rows = batch.join(log.select("reading_id"), "reading_id", "left_anti")
-    return log.unionByName(new_rows.select(*log.columns))
-
-
 def hourly_profile(readings: DataFrame) -> DataFrame:
     """Mean discharge by hour of day for gauges that report below daily resolution.
 

@@ -45,7 +45,7 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, catchments_path: st
     members = spatial.cell_membership(current.select("x", "y"), catchments)
     discharge = (daily_discharge(spark.read.schema(GAUGE_READINGS).parquet(readings_path))
                  .join(touched.withColumnRenamed("day", "date"), "date", "left_semi"))
-    daily = di.daily_input(current, members, discharge).withColumn(deltas.DELETED, F.lit(False))
+    daily = di.daily_input(di.weather_stats(current, members), discharge).withColumn(deltas.DELETED, F.lit(False))
     deltas.write_batch(daily, daily_path, batch_id)
     rows.unpersist()
 
