@@ -45,7 +45,7 @@ class WordTokenizer:
     holds about ``max_held`` bytes.
     """
 
-    def __init__(self, vocabulary: str, max_held: int = 256_000_000):
+    def __init__(self, vocabulary: str, max_held: int = 160_000_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
@@ -166,7 +166,7 @@ def _packed(pieces: list, windows: OpenWindows, first_id: int, with_ids: bool) -
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",
-                   window: int = 2048, end_id: int = 1, block_tokens: int = 8_000_000,
+                   window: int = 2048, end_id: int = 1, block_tokens: int = 2_000_000,
                    with_ids: bool = True) -> DataFrame:
     """Pack every document of ``docs`` into sequences of at most ``window`` tokens.
 
