@@ -32,7 +32,8 @@ MODEL_SCHEMA = (
     "n_train bigint, n_support bigint, train_r2 double")
 LINEAR_SCHEMA = ("station_id string, c double, epsilon double, "
                  "feature_mean array<double>, feature_scale array<double>, target_mean double, "
-                 "target_scale double, n_train bigint, weights array<double>, intercept double, train_r2 double")
+                 "target_scale double, n_train bigint, weights array<double>, intercept double, train_r2 double, "
+                 "violation double")
 SCORE_SCHEMA = ("station_id string, fold int, n_components int, candidate_id int, c double, epsilon double, "
                 "train_r2 double, val_r2 double")
 PREDICTION_SCHEMA = "station_id string, date date, fold int, predicted double, observed double"
@@ -98,18 +99,21 @@ def _fit_linear_task(pdf: pd.DataFrame) -> pd.DataFrame:
     xm, xs = svr.zscore_params(x)
     ym, ys = svr.zscore_params(y[:, None])
     z = (x - xm) / xs
-    w, b = svr.fit_linear_svr(z, (y - ym[0]) / ys[0], c, eps)
+    w, b, violation = svr.fit_linear_svr(z, (y - ym[0]) / ys[0], c, eps)
     fitted = ym[0] + ys[0] * (z @ w + b)
     return pd.DataFrame([{
         "station_id": pdf["station_id"].iloc[0], "c": c, "epsilon": eps,
         "feature_mean": xm.tolist(), "feature_scale": xs.tolist(), "target_mean": float(ym[0]),
         "target_scale": float(ys[0]), "n_train": len(y), "weights": w.tolist(), "intercept": b,
-        "train_r2": svr.r2_score(y, fitted)}])
+        "train_r2": svr.r2_score(y, fitted), "violation": violation}])
 
 
 def fit_linear_models(matrix: DataFrame, params: DataFrame | None = None,
                       c: float = DEFAULT_C, epsilon: float = DEFAULT_EPSILON) -> DataFrame:
-    """One linear model row per station (weights on the z-scored features)."""
+    """One linear model row per station (weights on the z-scored features).
+
+    ``violation`` tells how far the fit is from its optimum, as a share of where it began.
+    """
     rows = _with_params(matrix.select("station_id", "target", "features"), params, c, epsilon)
     return rows.groupBy("station_id").applyInPandas(_fit_linear_task, LINEAR_SCHEMA)
 

@@ -24,8 +24,9 @@ KERNEL_TOL = 1e-3
 # Kernel rows computed at once, and memory for those kept.
 KERNEL_BLOCK_ROWS = 256
 KERNEL_CACHE_BYTES = 512 * 1024 * 1024
-# Tolerance of the linear solver.
+# Tolerance and epoch limit of the linear solver.
 LINEAR_TOL = 1e-4
+LINEAR_MAX_EPOCHS = 1000
 _TAU = 1e-12
 
 
@@ -187,12 +188,15 @@ def predict_kernel(model_x: np.ndarray, coef: np.ndarray, intercept: float, gamm
 
 
 def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
-                   tol: float = LINEAR_TOL, seed: int = 0) -> tuple[np.ndarray, float]:
+                   tol: float = LINEAR_TOL, max_epochs: int = LINEAR_MAX_EPOCHS,
+                   seed: int = 0) -> tuple[np.ndarray, float, float]:
     """Linear SVR, epsilon-insensitive loss, intercept penalised as an extra weight.
 
     Minimises ``0.5 (|w|^2 + b^2) + C sum max(0, |y - w.x - b| - eps)`` by dual
     coordinate descent over ``beta`` in ``[-C, C]``; stops when the summed
-    projected-gradient violation falls below ``tol`` times its first value.
+    projected-gradient violation falls below ``tol`` times its first value.  Returns
+    the weights, the intercept and that share, which is above ``tol`` where the epochs
+    ran out first.
     """
     n = x.shape[0]
     xa = np.hstack([x, np.ones((n, 1))])
@@ -201,7 +205,7 @@ def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
     w = np.zeros(xa.shape[1])
     rng = np.random.default_rng(seed)
     first = None
-    while True:
+    for _ in range(max_epochs):
         violation = 0.0
         for i in rng.permutation(n):
             g = xa[i] @ w - y[i]
@@ -235,7 +239,7 @@ def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
             first = violation
         if first == 0 or violation <= tol * first:
             break
-    return w[:-1], float(w[-1])
+    return w[:-1], float(w[-1]), violation / first if first else 0.0
 
 
 def principal_components(z: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,5 +27,5 @@ def test_leave_one_year_out_trains_on_all_other_years(spark):
 
 def test_year_folds_encode_size(spark):
     folds = studies._year_folds(_month_ends(spark, [2001, 2002, 2003])).collect()
-    train = {r["date"].year for r in folds if r["fold"] == 2001 * 100 + 1 and r["role"] == "train"}
+    train = {r["date"].year for r in folds if r["fold"] == 2001 * studies.YEAR_FOLD + 1 and r["role"] == "train"}
     assert train == {2003}
