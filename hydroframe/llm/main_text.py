@@ -13,7 +13,7 @@ which pages mark menus, adverts, comments and the like, so every label is known.
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +31,8 @@ INPUTS = PATH_SIZE + WORD_SIZE + 3
 @lru_cache(maxsize=200_000)
 def _hashed(word: str, size: int) -> np.ndarray:
     """A fixed vector of signs for a word."""
-    return np.random.default_rng(zlib.crc32(word.encode("utf-8", "surrogatepass"))).choice([-1.0, 1.0], size).astype(np.float32)
+    digest = hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=size // 8).digest()
+    return 2 * np.unpackbits(np.frombuffer(digest, np.uint8)).astype(np.float32) - 1
 
 
 @lru_cache(maxsize=50_000)
