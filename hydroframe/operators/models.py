@@ -32,8 +32,7 @@ MODEL_SCHEMA = (
     "n_train bigint, n_support bigint, train_r2 double")
 LINEAR_SCHEMA = ("station_id string, c double, epsilon double, "
                  "feature_mean array<double>, feature_scale array<double>, target_mean double, "
-                 "target_scale double, n_train bigint, weights array<double>, intercept double, train_r2 double, "
-                 "violation double")
+                 "target_scale double, n_train bigint, weights array<double>, intercept double, train_r2 double")
 SCORE_SCHEMA = ("station_id string, fold int, n_components int, candidate_id int, c double, epsilon double, "
                 "train_r2 double, val_r2 double")
 PREDICTION_SCHEMA = "station_id string, date date, fold int, predicted double, observed double"
@@ -99,21 +98,18 @@ def _fit_linear_task(pdf: pd.DataFrame) -> pd.DataFrame:
     xm, xs = svr.zscore_params(x)
     ym, ys = svr.zscore_params(y[:, None])
     z = (x - xm) / xs
-    w, b, violation = svr.fit_linear_svr(z, (y - ym[0]) / ys[0], c, eps)
+    w, b = svr.fit_linear_svr(z, (y - ym[0]) / ys[0], c, eps)
     fitted = ym[0] + ys[0] * (z @ w + b)
     return pd.DataFrame([{
         "station_id": pdf["station_id"].iloc[0], "c": c, "epsilon": eps,
         "feature_mean": xm.tolist(), "feature_scale": xs.tolist(), "target_mean": float(ym[0]),
         "target_scale": float(ys[0]), "n_train": len(y), "weights": w.tolist(), "intercept": b,
-        "train_r2": svr.r2_score(y, fitted), "violation": violation}])
+        "train_r2": svr.r2_score(y, fitted)}])
 
 
 def fit_linear_models(matrix: DataFrame, params: DataFrame | None = None,
                       c: float = DEFAULT_C, epsilon: float = DEFAULT_EPSILON) -> DataFrame:
-    """One linear model row per station (weights on the z-scored features).
-
-    ``violation`` tells how far the fit is from its optimum, as a share of where it began.
-    """
+    """One linear model row per station (weights on the z-scored features)."""
     rows = _with_params(matrix.select("station_id", "target", "features"), params, c, epsilon)
     return rows.groupBy("station_id").applyInPandas(_fit_linear_task, LINEAR_SCHEMA)
 
@@ -330,3 +326,44 @@ def scenario_backtest(matrix: DataFrame, folds: DataFrame, substituted: DataFram
         "station_id", "fold", "date", F.lit("shifted").alias("role"), "lead", "scenario", "target", "features")
     rows = _with_params(own.unionByName(shifted), params, c, epsilon)
     return rows.groupBy("station_id", "fold").applyInPandas(_backtest_task(components), BACKTEST_SCHEMA)
+
+
+def _hidden_block_task(groups: int, size: int, lags: int):
+    """Scores of one fold's test rows, whole and with each block of ``size`` features at its mean."""
+    def task(pdf: pd.DataFrame) -> pd.DataFrame:
+        train, test = ((pdf["role"] == role).to_numpy() for role in ("train", "test"))
+        cols = ["station_id", "block", "lag", "r2", "r2_loss"]
+        if train.sum() < 2 or not test.any():
+            return pd.DataFrame([], columns=cols)
+        x, y = _stack(pdf["features"]), pdf["target"].to_numpy(dtype=np.float64)
+        xm, xs, ym, ys, z, model = _fit_group(x[train], y[train], float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0]))
+        support, seen = z[model.support], (x[test] - xm) / xs
+        apart = (seen**2).sum(1)[:, None] + (support**2).sum(1)[None, :] - 2 * seen @ support.T
+
+        def score(distances: np.ndarray) -> float:
+            fitted = np.exp(-model.gamma * np.maximum(distances, 0)) @ model.coef + model.intercept
+            return svr.r2_score(y[test], ym + ys * fitted)
+
+        whole, out = score(apart), []
+        for block in range(groups):
+            for lag in range(lags):
+                at = [(block * size + i + 1) * lags - 1 - lag for i in range(size)]
+                own = seen[:, at]  # a feature at its mean is zero, which changes only its part of the distance
+                hidden = apart - (own**2).sum(1)[:, None] + 2 * own @ support[:, at].T
+                out.append((pdf["station_id"].iloc[0], block, lag, whole, whole - score(hidden)))
+        return pd.DataFrame(out, columns=cols)
+    return task
+
+
+def hidden_block_losses(matrix: DataFrame, fold: DataFrame, params: DataFrame, groups: int, size: int, lags: int) -> DataFrame:
+    """How much r2 a station's test rows lose when the model can't see one block of features.
+
+    ``fold`` holds a single fold with roles 'train' and 'test'.  Features run in ``groups``
+    groups of ``size`` series with ``lags`` values each, newest last.  A hidden block, the
+    ``size`` values of a group at one lag, takes its mean over the train rows; the model is
+    fitted once.  Columns: station_id, ``block`` (group), ``lag``, ``r2`` and ``r2_loss``.
+    """
+    rows = fold.join(matrix.select("station_id", "date", "target", "features"), ["station_id", "date"])
+    rows = _with_params(rows, params, DEFAULT_C, DEFAULT_EPSILON)
+    return rows.groupBy("station_id").applyInPandas(
+        _hidden_block_task(groups, size, lags), "station_id string, block int, lag int, r2 double, r2_loss double")

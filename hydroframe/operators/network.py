@@ -165,3 +165,18 @@ def delineate(closure: DataFrame, basins: DataFrame) -> DataFrame:
         outline, "station_id string, polygons array<array<array<struct<x: double, y: double>>>>")
     return (sizes.join(outlines, "station_id", "left")
             .select("station_id", "n_basins", (F.col("n_basins") == 1).alias("nothing_upstream"), "polygons"))
+
+
+def compare_cells(outline_cells: DataFrame, basin_cells: DataFrame, closure: DataFrame) -> DataFrame:
+    """Grid cells of each station's stored outline against those of its upstream sub-basins.
+
+    ``outline_cells`` has station_id, x and y; ``basin_cells`` has basin_id, x and y.  A cell
+    counts once however many sub-basins hold it; a station in either input gets a row.
+    """
+    upstream = closure.join(basin_cells, "basin_id", "left").select("station_id", "x", "y")
+    cells = (outline_cells.select("station_id", "x", "y", F.lit(1).alias("outline"), F.lit(0).alias("network"))
+             .unionByName(upstream.withColumns({"outline": F.lit(0), "network": F.col("x").isNotNull().cast("int")}))
+             .groupBy("station_id", "x", "y").agg(F.max("outline").alias("outline"), F.max("network").alias("network")))
+    return cells.groupBy("station_id").agg(
+        F.sum("outline").alias("n_outline"), F.sum("network").alias("n_network"),
+        F.sum(F.col("outline") * F.col("network")).alias("n_both"))

@@ -42,6 +42,13 @@ def cell_membership(grid: DataFrame, catchments: DataFrame) -> DataFrame:
     return cells_in_outlines(grid.select("x", "y"), catchments)
 
 
+def cells_in_basins(grid: DataFrame, subbasins: DataFrame) -> DataFrame:
+    """(basin_id, x, y) for weather-grid cells whose centre is inside or on a sub-basin."""
+    located = geometry.locate_points(cells_lonlat(grid), ["x", "y"], "lon", "lat",
+                                     geometry.ring_edges(subbasins, ["basin_id"], "polygon"), ["basin_id"])
+    return located.filter(F.col("inside") | F.col("on_edge")).select("basin_id", "x", "y")
+
+
 def catchment_elevation(catchments: DataFrame, elevation: DataFrame) -> DataFrame:
     """Mean elevation of raster cells inside each outline, nodata excluded."""
     raster = elevation.groupBy("x", "y").agg(F.first("value").alias("value"))

@@ -8,7 +8,7 @@ and fits here; Spark distributes the tasks.  Two solvers:
   set selection (Fan, Chen and Lin, 2005).  The kernel is computed in blocks of
   rows as they are asked for and kept in a bounded cache.
 * :func:`fit_linear_svr` -- linear SVR with the intercept penalised like a
-  weight, solved by dual coordinate descent (Ho and Lin, 2012).
+  weight, solved by an interior-point method.
 
 Also z-scoring with the population deviation and principal components.
 """
@@ -24,9 +24,9 @@ KERNEL_TOL = 1e-3
 # Kernel rows computed at once, and memory for those kept.
 KERNEL_BLOCK_ROWS = 256
 KERNEL_CACHE_BYTES = 512 * 1024 * 1024
-# Tolerance and epoch limit of the linear solver.
-LINEAR_TOL = 1e-4
-LINEAR_MAX_EPOCHS = 1000
+# Relative duality gap at which the linear solver ends, and steps after which it gives up with an error.
+LINEAR_TOL = 1e-6
+LINEAR_STEPS = 500
 _TAU = 1e-12
 
 
@@ -188,58 +188,41 @@ def predict_kernel(model_x: np.ndarray, coef: np.ndarray, intercept: float, gamm
 
 
 def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
-                   tol: float = LINEAR_TOL, max_epochs: int = LINEAR_MAX_EPOCHS,
-                   seed: int = 0) -> tuple[np.ndarray, float, float]:
+                   tol: float = LINEAR_TOL) -> tuple[np.ndarray, float]:
     """Linear SVR, epsilon-insensitive loss, intercept penalised as an extra weight.
 
-    Minimises ``0.5 (|w|^2 + b^2) + C sum max(0, |y - w.x - b| - eps)`` by dual
-    coordinate descent over ``beta`` in ``[-C, C]``; stops when the summed
-    projected-gradient violation falls below ``tol`` times its first value.  Returns
-    the weights, the intercept and that share, which is above ``tol`` where the epochs
-    ran out first.
+    Minimises ``0.5 (|w|^2 + b^2) + C sum max(0, |y - w.x - b| - eps)``.  A row pulls the
+    weights up by ``up`` and down by ``down``, both between 0 and C; an interior-point
+    method keeps them inside while the barrier shrinks.  Each Newton step solves one
+    system as large as the number of features.  The duality gap bounds how far the
+    objective is from its optimum: the fit ends when that is ``tol`` of the objective.
     """
-    n = x.shape[0]
-    xa = np.hstack([x, np.ones((n, 1))])
-    h = (xa * xa).sum(1)
-    beta = np.zeros(n)
-    w = np.zeros(xa.shape[1])
-    rng = np.random.default_rng(seed)
-    first = None
-    for _ in range(max_epochs):
-        violation = 0.0
-        for i in rng.permutation(n):
-            g = xa[i] @ w - y[i]
-            gp, gn = g + epsilon, g - epsilon
-            bi = beta[i]
-            # Projected-gradient violation of coordinate i.
-            if bi == 0:
-                v = max(gn, 0.0) + max(-gp, 0.0) if (gp < 0 or gn > 0) else 0.0
-            elif bi >= c:
-                v = max(gp, 0.0)
-            elif bi <= -c:
-                v = max(-gn, 0.0)
-            elif bi > 0:
-                v = abs(gp)
-            else:
-                v = abs(gn)
-            violation += v
-            if h[i] <= 0 or v == 0:
-                continue
-            if gp < h[i] * bi:
-                z = -gp / h[i]
-            elif gn > h[i] * bi:
-                z = -gn / h[i]
-            else:
-                z = -bi
-            nb = min(max(bi + z, -c), c)
-            if nb != bi:
-                w += (nb - bi) * xa[i]
-                beta[i] = nb
-        if first is None:
-            first = violation
-        if first == 0 or violation <= tol * first:
-            break
-    return w[:-1], float(w[-1]), violation / first if first else 0.0
+    xa = np.hstack([x, np.ones((len(x), 1))])
+    up, down = np.full((2, len(y)), c / 2)
+    barrier = c * max(float(np.abs(y).max(initial=0.0)), epsilon, 1.0)
+    for _ in range(LINEAR_STEPS):
+        w = xa.T @ (up - down)
+        residual = y - xa @ w
+        norm = 0.5 * float(w @ w)
+        primal = norm + c * float(np.maximum(np.abs(residual) - epsilon, 0).sum())
+        gap = primal + norm - float(y @ (up - down)) + epsilon * float(np.abs(up - down).sum())
+        if gap <= tol * primal:
+            return w[:-1], float(w[-1])
+        slope_up = residual - epsilon + barrier / up - barrier / (c - up)
+        slope_down = -residual - epsilon + barrier / down - barrier / (c - down)
+        give_up = 1 / (barrier / up**2 + barrier / (c - up)**2)
+        give_down = 1 / (barrier / down**2 + barrier / (c - down)**2)
+        free = give_up * slope_up - give_down * slope_down
+        give = give_up + give_down
+        change = np.linalg.solve(np.eye(xa.shape[1]) + xa.T @ (give[:, None] * xa), xa.T @ free)
+        moved = xa @ change
+        by_up, by_down = give_up * (slope_up - moved), give_down * (slope_down + moved)
+        room = max(float(np.max(np.where(by > 0, by / (c - at), -by / at))) for at, by in ((up, by_up), (down, by_down)))
+        step = min(1.0, 0.95 / max(room, 1e-300))
+        up, down = up + step * by_up, down + step * by_down
+        if step > 0.3:
+            barrier *= 0.3
+    raise ArithmeticError(f"the linear fit of {len(y)} rows did not reach its tolerance")
 
 
 def principal_components(z: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

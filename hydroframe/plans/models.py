@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.operators import models, splits
+from hydroframe.functions.calendar import doy
+from hydroframe.operators import models, splits, substitution
+from hydroframe.operators.discharge import discharge_band
 from hydroframe.plans import features as fe
 from hydroframe.session import cut_lineage, scratch_path
 from hydroframe.sources import store
@@ -24,20 +26,20 @@ PCA_COMPONENTS_RANGE = (10, 20, 50)
 MODEL_COLUMNS = ["station_id", "n_train", "n_support", "train_r2"]
 
 
-def _outer_splits(matrix: DataFrame) -> DataFrame:
+def outer_splits(matrix: DataFrame) -> DataFrame:
     return splits.expanding_splits(matrix, FOLDS, TEST_SIZE, fe.T_UNIT)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Z-scored target and features per station and walk-forward fold, from train rows."""
     m = fe.feature_matrix(spark, root)
-    return models.standardize(m, _outer_splits(m))
+    return models.standardize(m, outer_splits(m))
 
 
 def pca_features(spark: SparkSession, root: str, n: int = PCA_COMPONENTS) -> DataFrame:
     """Scores on the leading components of each station-fold's standardized train rows."""
     m = fe.feature_matrix(spark, root)
-    folds = _outer_splits(m)
+    folds = outer_splits(m)
     return models.pca_features(models.standardize(m, folds), folds, n)
 
 
@@ -71,12 +73,14 @@ def model_store(spark: SparkSession, root: str, table: str | None = None) -> Dat
 
 def search_scores(spark: SparkSession, root: str, components: tuple[int, ...] = ()) -> DataFrame:
     """The stored scores of every walk-forward fold, component count and candidate."""
-    def build() -> DataFrame:
-        m = fe.feature_matrix(spark, root)
-        inner = splits.inner_validation_split(_outer_splits(m), VALIDATION_SIZE, INNER_GAP)
-        return models.fold_scores(m, inner, models.parameter_grid(spark), list(components) or None)
+    return store.stage(spark, root, "-".join(["fold_scores", *map(str, components)]),
+                       lambda: fold_scores(fe.feature_matrix(spark, root), components))
 
-    return store.stage(spark, root, "-".join(["fold_scores", *map(str, components)]), build)
+
+def fold_scores(matrix: DataFrame, components: tuple[int, ...] = ()) -> DataFrame:
+    """Fit and validation r2 of every candidate on the inner split of every walk-forward fold."""
+    inner = splits.inner_validation_split(outer_splits(matrix), VALIDATION_SIZE, INNER_GAP)
+    return models.fold_scores(matrix, inner, models.parameter_grid(matrix.sparkSession), list(components) or None)
 
 
 def tuning_surface(spark: SparkSession, root: str) -> DataFrame:
@@ -119,26 +123,25 @@ def out_of_fold_hindcast(spark: SparkSession, root: str, table: str | None = Non
     return hindcast.select("station_id", "date", "fold", "predicted", "observed", "measured")
 
 
-def scenario_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Walk-forward backtest with observed weather and leads 1-5 under three scenarios.
+def backtest(rolled: DataFrame, matrix: DataFrame, scenarios: DataFrame, tuned: DataFrame) -> DataFrame:
+    """Walk-forward predictions of every test date beside what is usual on its day of the year.
 
-    Rows carry the observed 30-day discharge and its day-of-year mean and
-    quartiles over the whole record (test years included, so scores compare
-    with the stored ones).
+    Lead 0 sees the observed weather, later leads that of ``scenarios``.  Rows carry the
+    observed 30-day discharge and its day-of-year mean and quartiles over the whole record
+    (test years included, so scores compare with the stored ones).
     """
-    from hydroframe.functions.calendar import doy
-    from hydroframe.operators import substitution
-    from hydroframe.operators.discharge import discharge_band
-
-    rolled = fe.rolled(spark, root)
-    m = fe.feature_matrix(spark, root)
-    folds = _outer_splits(m)
-    tuned = nested_grid_search(spark, root)
-    tested = m.join(folds.filter(F.col("role") == "test").select("station_id", "date").distinct(),
-                    ["station_id", "date"], "left_semi")
-    shifted = substitution.substitute_climatology(tested, fe.scenarios(spark, root), fe.T_UNIT, fe.T_LENGTH)
-    preds = models.scenario_backtest(m, folds, shifted, tuned)
+    folds = outer_splits(matrix)
+    tested = matrix.join(folds.filter(F.col("role") == "test").select("station_id", "date").distinct(),
+                         ["station_id", "date"], "left_semi")
+    shifted = substitution.substitute_climatology(tested, scenarios, fe.T_UNIT, fe.T_LENGTH)
+    preds = models.scenario_backtest(matrix, folds, shifted, tuned)
     band = discharge_band(rolled.select("station_id", "date", F.col("Q").alias("observed"))).drop("n_years")
     return (preds.withColumn("doy", doy("date")).join(band, ["station_id", "doy"], "left")
             .select("station_id", "date", "fold", "lead", "scenario", "observed", "predicted",
                     "clim_mean", "clim_q25", "clim_q75"))
+
+
+def scenario_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward backtest with observed weather and leads 1-5 under three scenarios."""
+    return backtest(fe.rolled(spark, root), fe.feature_matrix(spark, root), fe.scenarios(spark, root),
+                    nested_grid_search(spark, root))

@@ -89,6 +89,18 @@ def delineate_catchments(spark: SparkSession, root: str) -> DataFrame:
     return network.delineate(closure(spark, root), read_table(spark, root, "subbasins"))
 
 
+def network_outlines(spark: SparkSession, root: str) -> DataFrame:
+    """The stored outlines by the river network, with gauges that have nothing upstream marked."""
+    return store.stage(spark, root, "network_outlines", lambda: delineate_catchments(spark, root))
+
+
+def check_catchment_outlines(spark: SparkSession, root: str) -> DataFrame:
+    """Weather-grid cells in each stored outline, in the outline by the river network, and in both."""
+    network_outlines(spark, root)
+    cells = spatial.cells_in_basins(read_table(spark, root, "weather_grid"), read_table(spark, root, "subbasins"))
+    return network.compare_cells(membership(spark, root), cells, closure(spark, root))
+
+
 def weather_stats(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     """Per-family spatial statistics per station and grid day, stored by station.
 

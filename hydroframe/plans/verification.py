@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.operators import hindcast_store as store
+from hydroframe.operators import low_flow
 from hydroframe.operators import verification as ver
 from hydroframe.plans import telemetry as tel
 from hydroframe.plans.telemetry import daily
@@ -44,6 +45,16 @@ def low_flow_skill_by_season(spark: SparkSession, root: str) -> DataFrame:
     return ver.low_flow_skill(forecast_verification(spark, root), by_season=True)
 
 
+def low_flow_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every gauge's droughts: first and last day, length and missing water."""
+    return low_flow.low_flow_episodes(daily(spark, root))
+
+
+def low_flow_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Latest forecasts of each station that fall below the lower quartile of their day."""
+    return low_flow.low_flow_outlook(read_table(spark, root, "issued_forecasts"), daily(spark, root))
+
+
 def climatology_skill_by_season(spark: SparkSession, root: str) -> DataFrame:
     return ver.climatology_skill_by_season(daily(spark, root))
 

@@ -126,3 +126,7 @@ DAILY_INPUT = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in DAILY_COLUMNS]
     + [T.StructField("Q", T.DoubleType())]
 )
+
+# Daily input stored by earlier runs: the same columns with discharge first.
+DAILY_INPUTS = T.StructType([*DAILY_INPUT.fields[:2], DAILY_INPUT["Q"], *(DAILY_INPUT[c] for c in DAILY_COLUMNS)])
+TABLES["daily_inputs"] = DAILY_INPUTS

@@ -49,7 +49,7 @@ def test_kernel_svr_default_tolerance_near_optimal_objective():
 def test_linear_svr_primal_not_improved_by_perturbation():
     x, y = _problem(80, 4)
     c, eps = 1.0, 0.05
-    w, b, _ = svr.fit_linear_svr(x, y, c, eps, tol=1e-8, max_epochs=20000)
+    w, b = svr.fit_linear_svr(x, y, c, eps, tol=1e-9)
 
     def primal(w_, b_):
         loss = np.maximum(0, np.abs(y - x @ w_ - b_) - eps).sum()
