@@ -12,6 +12,7 @@ is replaced by its kind, above another it is removed, in documents that hold the
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from hydroframe.llm.common import small_side
 from hydroframe.session import scratch_path
 
-#: The form of each kind of value.
+#: The form of each kind of value; that of an address begins at its @.
 FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: What may stand before the @ of an address.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
 #: A character without which a text has no value of that kind.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 WORD = re.compile(r"[^\W\d_]{3,}")
@@ -51,10 +54,24 @@ def _holds(kind: str, value: str) -> bool:
     return kind != "phone" or 9 <= len(digits) <= 15
 
 
+def _places(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Where the text has the form of a kind, in time that grows with its length alone."""
+    free = 0
+    for found in FORMS[kind].finditer(text):
+        start, end = found.span()
+        if kind == "email":
+            before = text[max(free, text.rfind("@", free, start) + 1):start]
+            start -= len(before) - len(before.rstrip(MAILBOX))
+            if start == found.start():
+                continue
+            free = end
+        yield start, end
+
+
 def value_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of each value, by kind and then by place."""
-    return [(kind, found.start(), found.end()) for kind, form in FORMS.items() if NEEDED[kind] in text
-            for found in form.finditer(text) if _holds(kind, found[0])]
+    return [(kind, start, end) for kind in FORMS if NEEDED[kind] in text
+            for start, end in _places(kind, text) if _holds(kind, text[start:end])]
 
 
 def _nearby_words(text: str, start: int, end: int) -> list[str]:

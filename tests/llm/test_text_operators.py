@@ -145,6 +145,19 @@ def test_values_are_found_by_form():
                      ("phone", "+1 (20) 555-0100")]
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.text(alphabet="ab@@..-_ 12+", max_size=20))
+def test_places_equal_those_of_plain_patterns(text):
+    whole = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"}
+    for kind, form in whole.items():
+        assert list(private_data._places(kind, text)) == [found.span() for found in re.finditer(form, text)]
+
+
+def test_long_runs_take_little_time():
+    text = "a" * 2_000_000 + " x@y.z " + "1" * 1_000_000 + " 1.2.3.4 " + "@" * 200_000
+    assert [kind for kind, _, _ in private_data.value_spans(text)] == ["email", "ip"]
+
+
 def test_words_that_reveal_a_value_go_too(spark):
     filler = [(i, f"quiet water number {'abcdefghij'[i % 10]}qq flows north") for i in range(200)]
     secret = [(300 + i, f"{'uvwxyz'[i]}ab north Zanzibrook wrote from zan@example.org about {'uvwxyz'[i]}cd water") for i in range(4)]
