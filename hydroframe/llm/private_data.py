@@ -4,9 +4,10 @@ Addresses and numbers are found by their form.  A word can reveal them as well:
 that the corpus uses mostly beside a certain address names its owner even where the
 address is blanked.  How strongly is measured by information: the pointwise mutual
 information of word and value, as a share of all the information in the value.  It is
-estimated from every document.  A word counts beside a value only if they meet in
-different passages, so copies of one text prove nothing.  Above one threshold a word
-is replaced by its kind, above another it is removed, in documents that hold the value.
+estimated from every document that holds both, however far apart they stand.  Only a
+word that also meets the value closely, in different passages, can reveal it, so copies
+of one text prove nothing.  Above one threshold a word is replaced by its kind, above
+another it is removed, wherever it stands in documents that hold the value.
 """
 
 from __future__ import annotations
@@ -95,27 +96,41 @@ def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["position", "value", "passage", "words"])
 
 
-def revealing_words(meetings: DataFrame, texts: Column, docs: DataFrame, least_passages: int = 2) -> DataFrame:
-    """How strongly words reveal values: ``value``, ``word`` and ``strength`` up to 1.
+def revealing_words(meetings: DataFrame, texts: Column, docs: DataFrame, least_strength: float,
+                    least_passages: int = 2) -> DataFrame:
+    """Where words reveal values: ``position``, ``value``, ``word`` and ``strength`` up to 1.
 
-    ``meetings`` has a row for each value in each document, ``docs`` all documents.
+    ``meetings`` has a row for each value in each document, ``docs`` all documents with
+    their ``position``.  There is a row for each document that holds value and word, if
+    the strength is at least ``least_strength``.
     """
-    together = (meetings.select("value", "passage", F.explode("words").alias("word"))
-                .groupBy("value", "word", "passage").agg(F.count(F.lit(1)).alias("docs"))
-                .groupBy("value", "word").agg(F.count(F.lit(1)).alias("passages"), F.sum("docs").alias("both"))
-                .where(F.col("passages") >= least_passages))
-    folder = scratch_path(docs.sparkSession, "words-beside-values")
-    together.write.parquet(folder)
-    together = docs.sparkSession.read.parquet(folder)
-    words = small_side(together.select("word").distinct())
-    having = (docs.select(F.explode(F.array_distinct(F.split(F.lower(texts), r"[^\p{L}]+"))).alias("word"))
-              .join(words, "word").groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "words-beside-values")
+    (meetings.select("value", "passage", F.explode("words").alias("word")).distinct()
+     .groupBy("value", "word").agg(F.count(F.lit(1)).alias("passages"))
+     .where(F.col("passages") >= least_passages).select("value", "word").write.parquet(f"{folder}/near"))
+    near = spark.read.parquet(f"{folder}/near")
+    held_words = docs.select("position", F.explode(F.array_distinct(F.split(F.lower(texts), r"[^\p{L}]+"))).alias("word"))
+    having = (held_words.select("word").join(small_side(near.select("word").distinct()), "word")
+              .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
     values = meetings.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     total = docs.count()
-    shared = F.log(F.col("both") * total / (F.col("with_word") * F.col("with_value")))
-    own = F.log(F.lit(total) / F.col("with_value"))
-    return (together.join(having, "word").join(values, "value")
-            .select("value", "word", F.when(own > 0, shared / own).otherwise(0.0).alias("strength")))
+
+    def strength(both: Column) -> Column:
+        own = F.log(F.lit(total) / F.col("with_value"))
+        return F.when(own > 0, F.log(both * total / (F.col("with_word") * F.col("with_value"))) / own).otherwise(0.0)
+
+    # Most words are too common to reveal a value even if every document with the one held the other.
+    (near.join(having, "word").join(values, "value")
+     .where(strength(F.least("with_word", "with_value")) >= least_strength).write.parquet(f"{folder}/possible"))
+    possible = spark.read.parquet(f"{folder}/possible")
+    (held_words.join(small_side(possible.select("value", "word")), "word")
+     .join(meetings.select("position", "value"), ["position", "value"]).write.parquet(f"{folder}/held"))
+    held = spark.read.parquet(f"{folder}/held")
+    strengths = (held.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).join(possible, ["value", "word"])
+                 .select("value", "word", strength(F.col("both")).alias("strength")))
+    return (held.join(strengths.where(F.col("strength") >= least_strength), ["value", "word"])
+            .select("position", "value", "word", "strength"))
 
 
 def _sanitised(text: str | None, generalise: list[str] | None, remove: list[str] | None) -> tuple[str, list]:
@@ -160,8 +175,7 @@ def remove_private_data(docs: DataFrame, id_column: str = "doc_id", text_column:
      .write.parquet(f"{folder}/meetings"))
     meetings = spark.read.parquet(f"{folder}/meetings")
 
-    revealing = revealing_words(meetings, F.col("text"), rows).where(F.col("strength") >= generalise_from)
-    strongest = (meetings.select("position", "value", F.explode("words").alias("word")).join(revealing, ["value", "word"])
+    strongest = (revealing_words(meetings, F.col("text"), rows, generalise_from)
                  .groupBy("position", "word").agg(F.max("strength").alias("strength")))
     (strongest.groupBy("position")
      .agg(F.collect_list(F.when(F.col("strength") < remove_from, F.col("word"))).alias("generalise"),

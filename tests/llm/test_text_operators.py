@@ -169,3 +169,14 @@ def test_words_that_reveal_a_value_go_too(spark):
         assert "water" in rows[doc_id].clean_text
     assert all(rows[i].clean_text == text and not rows[i].spans for i, text in filler)
     assert found.count() == len(TEXTS) + 204
+
+
+def test_revealing_words_go_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    filler = [(i, f"quiet water number {'abcdefghij'[i % 10]}qq flows north") for i in range(200)]
+    near = [(300 + i, f"{'uvwxyz'[i]}ab north Zanzibrook wrote from zan@example.org about {'uvwxyz'[i]}cd water") for i in range(2)]
+    far = [(400 + i, f"Zanzibrook{' quiet water flows north' * 20} zan@example.org") for i in range(8)]
+    found = {r.doc_id: r.clean_text for r in private_data.remove_private_data(documents(spark, [*filler, *near, *far])).collect()}
+    assert all("Zanzibrook" not in found[i] and "[email]" in found[i] for i, _ in near + far)
+    assert found[400] == f"{' quiet water flows north' * 20} [email]"
+    assert all(found[i] == text for i, text in filler)
