@@ -4,8 +4,9 @@ A text is a vector of its letter trigrams, hashed into a fixed number of
 buckets, weighted by TF-IDF and scaled to length one.  Document frequencies
 cover all labelled texts.  The vectors of a bounded sample of each language are
 clustered by cosine, so that one language may have several kinds of text.  The
-closest centroid names the language.  A text farther from it than any of the
-language's own, by a margin, is rejected.
+closest centroid names the language.  A text farther from it than nearly all of
+the language's own with about as many different trigrams, by a margin, is rejected:
+the fewer trigrams a text has, the less it resembles any centroid.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from hydroframe.llm.common import free_name
 UNDETERMINED = "und"
 BUCKETS = 4096
 CHUNK_CHARS = 1 << 20
+#: Numbers of different trigrams are told apart by their binary digits.
+SIZES = BUCKETS.bit_length() + 1
 
 
 @lru_cache(maxsize=1)
@@ -55,7 +58,7 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each), their languages, and the lowest cosine each accepts."""
+    """Centroids (one row each), their languages, and the lowest cosine each accepts by size of the text."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -71,10 +74,14 @@ class LanguageModel:
                 continue
             near = self.centroids @ _weighted(counts, self.idf)
             best = int(near.argmax())
-            out.append((self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < self.lowest[best])))
+            out.append((self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < self.lowest[best, _size(counts)])))
         return pd.DataFrame(out, columns=["language", "score", "rejected"])
 
 
+def _size(counts: np.ndarray) -> int:
+    return int(np.count_nonzero(counts)).bit_length()
+
+
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     vector = np.log1p(counts) * idf
     return vector / max(np.linalg.norm(vector), 1e-12)
@@ -106,14 +113,31 @@ def _clusters(vectors: np.ndarray, clusters: int, steps: int = 20) -> tuple[np.n
     return centres, (vectors @ centres.T).argmax(axis=1)
 
 
+def _low_cosines(texts: list[str], centres: np.ndarray, idf: np.ndarray, share: float = 0.01) -> np.ndarray:
+    """For each size, the cosine to the closest centroid that all but a small ``share`` of the texts reach.
+
+    Beginnings of the texts count as texts too, so that every size has many.  No size
+    asks for more than a larger one does.
+    """
+    near: list[list[float]] = [[] for _ in range(SIZES)]
+    for text in texts:
+        for part in [text, *(text[:1 << k] for k in range(1, SIZES) if 1 << k < len(text))]:
+            counts = trigram_counts(part)
+            if counts is not None:
+                near[_size(counts)].append((centres @ _weighted(counts, idf)).max())
+    low = np.array([np.quantile(own, share) if own else np.inf for own in near])
+    low = np.minimum.accumulate(low[::-1])[::-1]
+    return np.where(np.isinf(low), low[np.isfinite(low)].max(initial=0), low)
+
+
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-                  sample_per_language: int = 500, clusters: int = 4, tolerance: float = 0.3) -> LanguageModel:
+                  sample_per_language: int = 500, clusters: int = 4, tolerance: float = 0.5) -> LanguageModel:
     """Learn from the rows of ``labelled`` whose language is not null.
 
     Document frequencies count every such row.  Centroids come from about
     ``sample_per_language`` rows of each language, picked by a hash of their place
-    in the input.  A language accepts texts down to ``tolerance`` times the lowest
-    cosine of its sample to the closest centroid.  The number of languages, not of rows,
+    in the input.  A language accepts texts down to ``tolerance`` times the
+    cosine that nearly all texts of like size in its sample have to the closest centroid.  The number of languages, not of rows,
     bounds what reaches the driver.
     """
     rows = labelled.where(F.col(language_column).isNotNull())
@@ -122,7 +146,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     empty = np.zeros((0, BUCKETS))
     if not sizes:
-        return LanguageModel(np.ones(BUCKETS), empty, [], np.zeros(0))
+        return LanguageModel(np.ones(BUCKETS), empty, [], np.zeros((0, SIZES)))
 
     counted = (rows.select("text").mapInPandas(_document_frequencies, "bucket int, texts long")
                .groupBy("bucket").agg(F.sum("texts").alias("texts")).toPandas()
@@ -134,21 +158,20 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
                             for x in (name, int(1_000_000 * min(1.0, sample_per_language / n)) + 1)])
 
     def cluster(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(trigram_counts, sample["text"]) if c is not None]
-        if not counts:
-            return pd.DataFrame({"language": [], "centroid": [], "lowest": []})
-        vectors = np.array([_weighted(c, idf) for c in counts])
-        centres, own = _clusters(vectors, clusters)
-        near = np.einsum("ij,ij->i", vectors, centres[own])
-        return pd.DataFrame([(key[0], centre.tolist(), tolerance * near.min())
-                             for k, centre in enumerate(centres) if (own == k).any()],
-                            columns=["language", "centroid", "lowest"])
+        texts = [(text, c) for text in sample["text"] if (c := trigram_counts(text)) is not None]
+        if not texts:
+            return pd.DataFrame({"language": [], "place": [], "centroid": [], "lowest": []})
+        centres, own = _clusters(np.array([_weighted(c, idf) for _, c in texts]), clusters)
+        centres = centres[np.unique(own)]
+        lowest = tolerance * _low_cosines([text for text, _ in texts], centres, idf)
+        return pd.DataFrame([(key[0], k, centre.tolist(), lowest.tolist()) for k, centre in enumerate(centres)],
+                            columns=["language", "place", "centroid", "lowest"])
 
     fitted = (rows.where(F.col("pick") < shares[F.col("language")]).select("language", "text")
-              .groupBy("language").applyInPandas(cluster, "language string, centroid array<double>, lowest double")
-              .toPandas().sort_values(["language", "lowest"]))
+              .groupBy("language").applyInPandas(cluster, "language string, place int, centroid array<double>, lowest array<double>")
+              .toPandas().sort_values(["language", "place"]))
     return LanguageModel(idf, np.array(fitted["centroid"].tolist()) if len(fitted) else empty,
-                         fitted["language"].tolist(), fitted["lowest"].to_numpy(dtype=float))
+                         fitted["language"].tolist(), np.array(fitted["lowest"].tolist()).reshape(-1, SIZES))
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:

@@ -180,3 +180,14 @@ def test_revealing_words_go_wherever_they_stand(spark):
     assert all("Zanzibrook" not in found[i] and "[email]" in found[i] for i, _ in near + far)
     assert found[400] == f"{' quiet water flows north' * 20} [email]"
     assert all(found[i] == text for i, text in filler)
+
+
+def test_texts_in_an_unlabelled_language_go(spark):
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet").select("doc_id", "text", "lang").where("doc_id % 3 = 0")
+    labelled = docs.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang")))
+    kept = {r.doc_id for r in language.keep_known_languages(labelled).select("doc_id").collect()}
+    rows = [(r.doc_id in kept, r.lang == "es", r.n > 200) for r in docs.select("doc_id", "lang", F.length("text").alias("n")).collect()]
+    known, short = [keep for keep, other, _ in rows if not other], [keep for keep, other, long in rows if not other and not long]
+    other = [keep for keep, other, long in rows if other and long]
+    assert len(other) > 200 and sum(other) <= 0.02 * len(other)
+    assert sum(known) >= 0.998 * len(known) and sum(short) >= 0.98 * len(short)
