@@ -8,13 +8,21 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-#: Elements that stand within a line of text; any other tag ends a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
+#: Elements of formulas and drawings, which stand within a line of text.
+DRAWN = frozenset("math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup "
+                  "msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mlabeledtr mtd maction semantics "
+                  "annotation annotation-xml svg g path rect circle ellipse line polyline polygon text tspan textpath use image "
+                  "switch foreignobject marker lineargradient radialgradient stop pattern clippath mask symbol defs desc metadata "
+                  "title style view set animate animatetransform animatemotion mpath filter feblend fecolormatrix fecomposite "
+                  "fedropshadow feflood fegaussianblur femerge femergenode femorphology feoffset".split())
+#: Elements that stand within a line of text; any other tag without a prefix ends a block.
+INLINE = DRAWN | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text no reader sees as text.
-UNSEEN = frozenset("head script style template noscript title iframe object svg math select datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object select datalist "
+                   "annotation annotation-xml mphantom metadata desc defs symbol clippath mask pattern marker".split())
 #: Elements that a new element of the same kind ends.
 REPLACED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -56,9 +64,9 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and ":" not in tag:
             self.end_block()
-        elif tag == "br":
+        elif tag in ("br", "text", "mtd"):
             self._text.append(" ")
         if tag == "body" or tag in SCOPE and any(name in ("head", "title") for name, _ in self._open):
             self._open = [x for x in self._open if x[0] not in ("head", "title")]
@@ -71,7 +79,7 @@ class _Blocks(HTMLParser):
             self._open.append((tag, (f"<{tag}>", *words)))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and ":" not in tag:
             self.end_block()
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:

@@ -69,6 +69,13 @@ def test_blocks_of_broken_markup():
     assert blocks.read_blocks(None) == [] == blocks.read_blocks("<!-- x -->")
 
 
+def test_formulas_and_drawings_stay_in_their_sentence():
+    page = """<p>Flow is <math><semantics><mrow><mi>Q</mi><mo>=</mo><mi>v</mi><mi>A</mi></mrow><annotation>Q=vA</annotation></semantics></math>
+      at <svg><title>icon</title><metadata><rdf:RDF>x</rdf:RDF></metadata><path d="M0"/></svg>the gauge.</p>
+      <svg><g><text>Upper</text><text>Lower</text></g></svg><p>End"""
+    assert [b.text for b in blocks.read_blocks(page)] == ["Flow is Q=vA at the gauge.", "Upper Lower", "End"]
+
+
 def test_labels_of_unseen_layouts(labeller):
     rng, right, total = np.random.default_rng(1234), 0, 0
     for _ in range(200):
