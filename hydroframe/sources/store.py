@@ -1,10 +1,11 @@
 """Stored tables: stages that several jobs read, and results that grow run by run.
 
-A stage is built once per input folder and then read back, so model jobs do not
-rebuild the feature matrix from the raw grid.  Stages lie below the folder in the
+A stage is built once for each state of the input tables and then read back, so model
+jobs do not rebuild the feature matrix from the raw grid.  Once a table gains, loses or
+changes a file, stages are built anew beside the old ones.  Stages lie below the folder in the
 session setting ``spark.hydroframe.store``; without it they lie in the checkpoint
 folder and last as long as the session.  A folder given by the setting keeps its
-stages until its owner deletes them: do so when the inputs change.
+stages until its owner deletes them.
 
 Results are only ever added to.  A repair or a repeated run is a new version beside
 the old one, and readers take the newest, so no path is overwritten while it is read.
@@ -19,17 +20,43 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydroframe import schemas
 from hydroframe.session import ensure_checkpoint_dir
+from hydroframe.sources.tables import table_path
 
 STORE_SETTING = "spark.hydroframe.store"
 #: Prefix of the folders' columns; the rows keep their own, with their types.
 FOLDER = "by_"
 
 
+def input_files(spark: SparkSession, root: str) -> list[str]:
+    """Path, size and time of change of every file of the input tables under ``root``."""
+    found = []
+    for name in schemas.TABLES:
+        if folder_exists(spark, table_path(root, name)):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+            files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return sorted(found)
+
+
 def store_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where the table ``name`` made from the inputs under ``root`` is stored."""
+    """Where the table ``name`` made from the present inputs under ``root`` is stored."""
     base = spark.conf.get(STORE_SETTING, None) or ensure_checkpoint_dir(spark)
-    return f"{base}/tables-{hashlib.sha256(root.encode()).hexdigest()[:12]}/{name}"
+    state = "\n".join([root, *input_files(spark, root)])
+    return f"{base}/tables-{hashlib.sha256(state.encode()).hexdigest()[:12]}/{name}"
+
+
+def newest_build(spark: SparkSession, path: str) -> str:
+    """The folder of the last finished rebuild of the stage at ``path``, or ``path`` itself."""
+    if not folder_exists(spark, path):
+        return path
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    built = [name for name in names if name.isdigit() and is_stored(spark, f"{path}/{name}/seen")]
+    return f"{path}/{max(built)}" if built else path
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
@@ -71,10 +98,11 @@ def stage_by_station(spark: SparkSession, root: str, name: str, stations: DataFr
     ``build`` gets the ``station_id`` values to work on.  Stations looked at before
     are skipped, also those without rows.  ``rebuild`` makes all anew, as a new version.
     """
-    path = store_path(spark, root, name)
+    base = store_path(spark, root, name)
+    path = newest_build(spark, base)
     if rebuild or not is_stored(spark, f"{path}/seen"):
         wanted = stations.select("station_id").distinct()
-        path = f"{path}/{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}" if rebuild else path
+        path = f"{base}/{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}" if rebuild else path
     else:
         wanted = stations.select("station_id").distinct().join(read_table(spark, f"{path}/seen"), "station_id", "left_anti")
     if rebuild or not is_stored(spark, f"{path}/seen") or not wanted.isEmpty():

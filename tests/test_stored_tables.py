@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydroframe.operators import daily_input, network, spatial
-from hydroframe.plans import studies
+from hydroframe.plans import spatial as spatial_jobs
+from hydroframe.plans import studies, telemetry
 from hydroframe.sources import grid, store
+from conftest import data_dir
 
 DAY = dt.date(2020, 1, 1)
 
@@ -45,6 +47,25 @@ def test_only_new_stations_are_built(spark, tmp_path):
     assert sorted(r.station_id for r in rows.collect()) == ["01", "03"]
 
 
+def test_a_rebuild_is_what_later_calls_read(spark, tmp_path):
+    stations = spark.createDataFrame([("01",)], "station_id string")
+    for value, rebuild, expected in ((1, False, 1), (2, True, 2), (3, False, 2)):
+        rows = store.stage_by_station(spark, str(tmp_path), "r", stations, lambda s, v=value: s.withColumn("v", F.lit(v)), rebuild)
+        assert [r.v for r in rows.collect()] == [expected]
+
+
+def test_new_days_and_readings_reach_stored_stages(spark, tmp_path):
+    root, source = str(tmp_path), data_dir("sf0.001")
+    jobs = {"gauge_readings": ("observed_at", telemetry.ingest_gauge_readings), "weather_grid": ("ts", spatial_jobs.clean_weather_grid)}
+    for name, (time, job) in jobs.items():
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        newest = F.to_date(F.lit(rows.agg(F.max(F.to_date(time))).first()[0]))
+        rows.where(F.to_date(time) < newest).write.parquet(f"{root}/{name}.parquet")
+        before = job(spark, root).count()
+        rows.where(F.to_date(time) >= newest).write.mode("append").parquet(f"{root}/{name}.parquet")
+        assert before < job(spark, root).count() == job(spark, source).count()
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     empty = spark.createDataFrame([], "station_id string, v double")
     for _ in range(2):
