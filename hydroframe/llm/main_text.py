@@ -14,6 +14,7 @@ which pages mark menus, adverts, comments and the like, so every label is known.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,8 +43,8 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
 
 def _block_vector(block: Block) -> np.ndarray:
     words = block.text.lower().split()
-    some = words if len(words) <= 12 else words[:: len(words) // 12]
-    mean = sum((_hashed(word, WORD_SIZE) for word in some), np.zeros(WORD_SIZE, np.float32)) / len(some)
+    times = Counter(words)
+    mean = np.array(list(times.values()), np.float32) @ np.array([_hashed(word, WORD_SIZE) for word in times]) / len(words)
     shape = [np.log1p(len(words)) / 3, block.linked / max(len(block.text), 1), float(block.text[-1] in ".!?")]
     return np.concatenate([_path_vector(block.path), mean, np.asarray(shape, np.float32)])
 

@@ -76,6 +76,12 @@ def test_formulas_and_drawings_stay_in_their_sentence():
     assert [b.text for b in blocks.read_blocks(page)] == ["Flow is Q=vA at the gauge.", "Upper Lower", "End"]
 
 
+def test_every_word_of_a_long_block_counts():
+    words = [f"w{i % 40}" for i in range(100)]
+    found = main_text._block_vector(blocks.Block(" ".join(words), ("<p>",), 0))[main_text.PATH_SIZE:][:main_text.WORD_SIZE]
+    assert np.allclose(found, np.mean([main_text._hashed(w, main_text.WORD_SIZE) for w in words], axis=0), atol=1e-5)
+
+
 def test_labels_of_unseen_layouts(labeller):
     rng, right, total = np.random.default_rng(1234), 0, 0
     for _ in range(200):
