@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import string
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydroframe.session import scratch_path
+
+#: Type of the column that names rows.
+PLACE = "decimal(38,0)"
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; null counts as empty."""
@@ -28,3 +34,21 @@ def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     Beyond ``max_rows`` the table is returned as it is and the join shuffles.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that tells its rows apart, alike in every later read.
+
+    Rows that come straight from Parquet files are named by their file and their place in
+    it.  All others are written once, numbered in their order, and read back: a number
+    given while reading would change with the cores that share the work.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation" and "_metadata" not in docs.columns:
+        try:
+            file = F.xxhash64("_metadata.file_path").cast("decimal(20,0)") * F.lit(2**40).cast("decimal(13,0)")
+            return docs.withColumn(name, (file + F.col("_metadata.row_index")).cast(PLACE))
+        except AnalysisException:
+            pass  # a format whose reader does not count rows
+    folder = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn(name, F.monotonically_increasing_id().cast(PLACE)).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
