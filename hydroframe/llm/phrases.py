@@ -33,7 +33,7 @@ STOP = b"."
 #: Lower-cases A-Z, and makes every mark that ends a piece a stop and every tab a space.
 SIMPLE = bytes.maketrans(string.ascii_uppercase.encode() + b",;:!?\n\v\f\r\t", string.ascii_lowercase.encode() + STOP * 9 + b" ")
 #: Bytes of text that are worked on at once, pairs counted together, and words counted before they are passed on.
-CHUNK_BYTES, CHUNK_PAIRS, CHUNK_WORDS = 4_000_000, 4_000_000, 500_000
+CHUNK_BYTES, CHUNK_PAIRS, CHUNK_WORDS = 2_000_000, 2_000_000, 250_000
 #: Edge of a tile, tiles along the side of the table that may be dense, and pairs that make one dense.
 TILE, DENSE_TILES, DENSE_FROM = 1024, 8, 65_536
 #: Bits that mark rarer phrases.
@@ -175,7 +175,7 @@ def _rank(counts: DataFrame, ranked: int, folder: str) -> tuple[Symbols, DataFra
     best = (counts.where("pair IS NOT NULL") if longer else counts).orderBy(*by_rank).limit(ranked)
     best.withColumn("number", F.row_number().over(Window.orderBy(*by_rank)) - 1).write.parquet(folder)
     names = spark.read.parquet(folder)
-    top = names.toPandas()  # no more than ``ranked`` rows
+    top = names.select("number", *(["pair"] if longer else ["lang", "phrase"])).toPandas()  # no more than ``ranked`` rows
     words: dict[str, dict[bytes, int]] = {}
     pairs = ranks = np.zeros(0, np.int64)
     if longer:
