@@ -46,7 +46,7 @@ NONE, RARE = -1, -2
 class Symbols:
     """What a task knows of the frequent phrases of one length: numbers of words by language, or of longer phrases by pair."""
 
-    words: dict[str, dict[bytes, int]]
+    words: pa.Table  #: lang, phrase and number of single words
     pairs: np.ndarray  #: sorted
     ranks: np.ndarray  #: the number of each pair
     marks: np.ndarray | None  #: bitmap of all frequent phrases, if some have no number
@@ -109,7 +109,16 @@ def pair_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*keys, sparse[starts]]), np.concatenate([*counts, np.diff(np.append(starts, len(sparse)))])
 
 
-def _numbered(lang: str, words: list[bytes], levels: list[Symbols]) -> np.ndarray:
+def _by_language(table: pa.Table) -> dict[str, dict[bytes, int]]:
+    words: dict[str, dict[bytes, int]] = {}
+    for batch in table.to_batches():
+        columns = (batch["lang"], batch["phrase"].cast(pa.binary()), batch["number"])
+        for lang, phrase, number in zip(*(c.to_pylist() for c in columns), strict=True):
+            words.setdefault(lang, {})[phrase] = number
+    return words
+
+
+def _numbered(lang: str, words: list[bytes], own: dict[bytes, int], levels: list[Symbols]) -> np.ndarray:
     """The number of the phrase that begins at each word and is as long as there are levels."""
     def mark_rarer(numbers: np.ndarray, possible: np.ndarray, length: int) -> None:
         marks = levels[length - 1].marks
@@ -119,7 +128,6 @@ def _numbered(lang: str, words: list[bytes], levels: list[Symbols]) -> np.ndarra
                 if marks[bit >> 3] >> (bit & 7) & 1:
                     numbers[at] = RARE
 
-    own = levels[0].words.get(lang, {})
     numbers = np.fromiter(map(own.get, words, repeat(NONE)), np.int64, len(words))
     if levels[0].marks is not None:
         mark_rarer(numbers, np.fromiter((w != STOP for w in words), bool, len(words)), 1)
@@ -136,6 +144,7 @@ def _phrase_counter(levels: list[Broadcast]):
     """Counts phrases one word longer than those of the last level, by numbers or by text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [level.value for level in levels]
+        own = _by_language(known[0].words)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
         texts: Counter = Counter()
 
@@ -152,7 +161,7 @@ def _phrase_counter(levels: list[Broadcast]):
                 "n": pa.array(np.concatenate([counts, [n for _, n in words]]).astype(np.int64))})
 
         for lang, words in _texts(batches, len(levels)):
-            numbers = _numbered(lang, words, known)
+            numbers = _numbered(lang, words, own.get(lang, {}), known)
             left, right = numbers[:-1], numbers[1:]
             both = (left >= 0) & (right >= 0)
             waiting.append((left[both], right[both]))
@@ -175,16 +184,13 @@ def _rank(counts: DataFrame, ranked: int, folder: str) -> tuple[Symbols, DataFra
     best = (counts.where("pair IS NOT NULL") if longer else counts).orderBy(*by_rank).limit(ranked)
     best.withColumn("number", F.row_number().over(Window.orderBy(*by_rank)) - 1).write.parquet(folder)
     names = spark.read.parquet(folder)
-    top = names.select("number", *(["pair"] if longer else ["lang", "phrase"])).toPandas()  # no more than ``ranked`` rows
-    words: dict[str, dict[bytes, int]] = {}
+    top = names.select("number", *(["pair"] if longer else ["lang", "phrase"])).toArrow()  # no more than ``ranked`` rows
     pairs = ranks = np.zeros(0, np.int64)
     if longer:
-        top = top.sort_values("pair")
-        pairs, ranks = top["pair"].to_numpy(np.int64), top["number"].to_numpy(np.int64)
-    else:
-        for lang, phrase, number in zip(top["lang"], top["phrase"], top["number"], strict=True):
-            words.setdefault(lang, {})[phrase.encode()] = number
-    return Symbols(words, pairs, ranks, _marks(counts) if counts.count() > len(top) else None), names
+        pairs, ranks = top["pair"].to_numpy(), top["number"].to_numpy()
+        order = np.argsort(pairs)
+        pairs, ranks = pairs[order], ranks[order]
+    return Symbols(top.slice(0, 0) if longer else top, pairs, ranks, _marks(counts) if counts.count() > len(top) else None), names
 
 
 def _marks(counts: DataFrame) -> np.ndarray:
