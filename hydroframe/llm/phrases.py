@@ -187,7 +187,7 @@ def _rank(counts: DataFrame, ranked: int, folder: str) -> tuple[Symbols, DataFra
     top = names.select("number", *(["pair"] if longer else ["lang", "phrase"])).toArrow()  # no more than ``ranked`` rows
     pairs = ranks = np.zeros(0, np.int64)
     if longer:
-        pairs, ranks = top["pair"].to_numpy(), top["number"].to_numpy()
+        pairs, ranks = (top[c].to_numpy().astype(np.int64) for c in ("pair", "number"))
         order = np.argsort(pairs)
         pairs, ranks = pairs[order], ranks[order]
     return Symbols(top.slice(0, 0) if longer else top, pairs, ranks, _marks(counts) if counts.count() > len(top) else None), names
