@@ -11,6 +11,8 @@ daily record however much telemetry the gauge sent.  Models are rows of a
 
 from __future__ import annotations
 
+from itertools import groupby, product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -33,18 +35,19 @@ MODEL_SCHEMA = (
 LINEAR_SCHEMA = ("station_id string, c double, epsilon double, "
                  "feature_mean array<double>, feature_scale array<double>, target_mean double, "
                  "target_scale double, n_train bigint, weights array<double>, intercept double, train_r2 double")
-SCORE_SCHEMA = ("station_id string, fold int, n_components int, candidate_id int, c double, epsilon double, "
+SCORE_SCHEMA = ("station_id string, fold int, n_components int, candidate_id int, c double, epsilon double, gamma_factor double, "
                 "train_r2 double, val_r2 double")
 PREDICTION_SCHEMA = "station_id string, date date, fold int, predicted double, observed double"
 
 
-def parameter_grid(spark, c_range=None, epsilon_range=None) -> DataFrame:
-    """(candidate_id, c, epsilon): the product of both axes, C-major, ids from 0."""
-    c_range = c_range or C_RANGE
-    epsilon_range = epsilon_range or EPSILON_RANGE
-    rows = [(i * len(epsilon_range) + j, float(c), float(e))
-            for i, c in enumerate(c_range) for j, e in enumerate(epsilon_range)]
-    return spark.createDataFrame(rows, "candidate_id int, c double, epsilon double")
+def parameter_grid(spark, c_range=None, epsilon_range=None, gamma_factors=(1.0,)) -> DataFrame:
+    """(candidate_id, c, epsilon, gamma_factor): the product of the axes, C-major, ids from 0.
+
+    A ``gamma_factor`` multiplies the kernel width that follows from the data.
+    """
+    axes = product(c_range or C_RANGE, epsilon_range or EPSILON_RANGE, gamma_factors)
+    return spark.createDataFrame([(i, float(c), float(e), float(g)) for i, (c, e, g) in enumerate(axes)],
+                                 "candidate_id int, c double, epsilon double, gamma_factor double")
 
 
 def _stack(series: pd.Series) -> np.ndarray:
@@ -52,27 +55,32 @@ def _stack(series: pd.Series) -> np.ndarray:
 
 
 def _with_params(matrix: DataFrame, params: DataFrame | None, c: float, epsilon: float) -> DataFrame:
+    """Rows with the c, epsilon and gamma_factor of their station in ``params``, or the defaults."""
+    usual = {"c": c, "epsilon": epsilon, "gamma_factor": 1.0}
     if params is None:
-        return matrix.withColumn("c", F.lit(c)).withColumn("epsilon", F.lit(epsilon))
-    return (matrix.join(params.select("station_id", "c", "epsilon"), "station_id", "left")
-            .withColumn("c", F.coalesce("c", F.lit(c)))
-            .withColumn("epsilon", F.coalesce("epsilon", F.lit(epsilon))))
+        return matrix.withColumns({name: F.lit(value) for name, value in usual.items()})
+    own = [name for name in usual if name in params.columns]
+    return (matrix.join(params.select("station_id", *own), "station_id", "left")
+            .withColumns({name: F.coalesce(name, F.lit(value)) if name in own else F.lit(value) for name, value in usual.items()}))
+
 
+def _params(pdf: pd.DataFrame) -> tuple[float, float, float]:
+    return tuple(float(pdf[name].iloc[0]) for name in ("c", "epsilon", "gamma_factor"))
 
-def _fit_group(x: np.ndarray, y: np.ndarray, c: float, epsilon: float):
+
+def _fit_group(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, gamma_factor: float = 1.0):
     xm, xs = svr.zscore_params(x)
     ym, ys = svr.zscore_params(y[:, None])
     z = (x - xm) / xs
     zy = (y - ym[0]) / ys[0]
-    gamma = svr.scale_gamma(z)
-    model = svr.fit_kernel_svr(z, zy, c, epsilon, gamma)
+    model = svr.fit_kernel_svr(z, zy, c, epsilon, svr.scale_gamma(z) * gamma_factor)
     return xm, xs, float(ym[0]), float(ys[0]), z, model
 
 
 def _fit_rbf_task(pdf: pd.DataFrame) -> pd.DataFrame:
     x, y = _stack(pdf["features"]), pdf["target"].to_numpy(dtype=np.float64)
-    c, eps = float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0])
-    xm, xs, ym, ys, z, model = _fit_group(x, y, c, eps)
+    c, eps, factor = _params(pdf)
+    xm, xs, ym, ys, z, model = _fit_group(x, y, c, eps, factor)
     fitted = ym + ys * svr.predict_kernel(z[model.support], model.coef, model.intercept, model.gamma, z)
     return pd.DataFrame([{
         "station_id": pdf["station_id"].iloc[0], "c": c, "epsilon": eps, "gamma": model.gamma,
@@ -86,7 +94,7 @@ def fit_rbf_models(matrix: DataFrame, params: DataFrame | None = None,
                    c: float = DEFAULT_C, epsilon: float = DEFAULT_EPSILON) -> DataFrame:
     """One RBF model row per station, fitted on all its z-scored matrix rows.
 
-    ``params`` (station_id, c, epsilon) overrides the defaults per station.
+    ``params`` (station_id, c, epsilon and perhaps gamma_factor) overrides the defaults per station.
     """
     rows = _with_params(matrix.select("station_id", "target", "features"), params, c, epsilon)
     return rows.groupBy("station_id").applyInPandas(_fit_rbf_task, MODEL_SCHEMA)
@@ -94,7 +102,7 @@ def fit_rbf_models(matrix: DataFrame, params: DataFrame | None = None,
 
 def _fit_linear_task(pdf: pd.DataFrame) -> pd.DataFrame:
     x, y = _stack(pdf["features"]), pdf["target"].to_numpy(dtype=np.float64)
-    c, eps = float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0])
+    c, eps, _ = _params(pdf)
     xm, xs = svr.zscore_params(x)
     ym, ys = svr.zscore_params(y[:, None])
     z = (x - xm) / xs
@@ -191,7 +199,28 @@ def _design(pdf: pd.DataFrame, components: int | None, fit_mask: np.ndarray):
     return z, y, float(ym[0]), float(ys[0])
 
 
-def _search_task(grid: list[tuple[int, float, float]], components: list[int] | None):
+def _radial_scores(zf, zy, zv, grid):
+    """Candidate and predictions of fit and validation rows, each fit begun from the one with the next smaller C."""
+    distances, apart, gamma = svr.training_distances(zf), svr.squared_distances(zv, zf), svr.scale_gamma(zf)
+    for factor, same_width in groupby(sorted(grid, key=lambda g: (g[3], g[2], g[1])), key=lambda g: g[3]):
+        kernel, seen = svr.training_kernel(distances, gamma * factor), np.exp(-gamma * factor * apart)
+        for _, path in groupby(same_width, key=lambda g: g[2]):
+            start, last = None, 1.0
+            for candidate in path:
+                c, eps = candidate[1:3]
+                model = svr.fit_kernel_svr(zf, zy, c, eps, gamma * factor, kernel=kernel,
+                                           start=None if start is None else np.clip(start * (c / last), -c, c))
+                start, last = model.weights, c
+                yield candidate, model.fitted, seen @ model.weights + model.intercept
+
+
+def _linear_scores(zf, zy, zv, grid):
+    for candidate in grid:
+        w, b = svr.fit_linear_svr(zf, zy, *candidate[1:3])
+        yield candidate, zf @ w + b, zv @ w + b
+
+
+def _search_task(grid: list[tuple[int, float, float, float]], components: list[int] | None, linear: bool):
     def task(pdf: pd.DataFrame) -> pd.DataFrame:
         fit = (pdf["role"] == "fit").to_numpy()
         val = (pdf["role"] == "validate").to_numpy()
@@ -201,55 +230,54 @@ def _search_task(grid: list[tuple[int, float, float]], components: list[int] | N
             z, y, ym, ys = _design(pdf, max(components) if components else None, fit)
             zy = (y[fit] - ym) / ys
             for size in components or [None]:
-                zf, zv = z[fit, :size], z[val, :size]
-                gamma = svr.scale_gamma(zf)
-                kernel = svr._KernelRows(zf, gamma)
-                for cid, c, eps in grid:
-                    model = svr.fit_kernel_svr(zf, zy, c, eps, gamma, kernel=kernel)
-                    sv = zf[model.support]
-                    pf = ym + ys * svr.predict_kernel(sv, model.coef, model.intercept, gamma, zf)
-                    pv = ym + ys * svr.predict_kernel(sv, model.coef, model.intercept, gamma, zv)
-                    out.append((pdf["station_id"].iloc[0], int(pdf["fold"].iloc[0]), size, cid, c, eps,
-                                svr.r2_score(y[fit], pf), svr.r2_score(y[val], pv)))
-        return pd.DataFrame(out, columns=["station_id", "fold", "n_components", "candidate_id", "c", "epsilon",
+                scores = (_linear_scores if linear else _radial_scores)(z[fit, :size], zy, z[val, :size], grid)
+                for candidate, fitted, seen in scores:
+                    out.append((pdf["station_id"].iloc[0], int(pdf["fold"].iloc[0]), size, *candidate,
+                                svr.r2_score(y[fit], ym + ys * fitted), svr.r2_score(y[val], ym + ys * seen)))
+        return pd.DataFrame(out, columns=["station_id", "fold", "n_components", "candidate_id", "c", "epsilon", "gamma_factor",
                                           "train_r2", "val_r2"]).astype({"n_components": "Int64"})
     return task
 
 
 def fold_scores(matrix: DataFrame, inner: DataFrame, grid: DataFrame,
-                components: list[int] | None = None) -> DataFrame:
+                components: list[int] | None = None, linear: bool = False) -> DataFrame:
     """Per station, fold and candidate: r2 on the fold's fit rows and on its validation rows.
 
-    One task per (station, fold) ships the rows once and fits every candidate
-    against one shared kernel.
+    One task per (station, fold) ships the rows once and fits every candidate; radial
+    ones share the distances between rows, whatever their kernel width.
     """
-    cands = [(int(r["candidate_id"]), float(r["c"]), float(r["epsilon"])) for r in grid.collect()]
+    cands = [(int(r["candidate_id"]), float(r["c"]), float(r["epsilon"]), float(r["gamma_factor"])) for r in grid.collect()]
     rows = inner.join(matrix.select("station_id", "date", "target", "features"), ["station_id", "date"])
-    return rows.groupBy("station_id", "fold").applyInPandas(_search_task(cands, components), SCORE_SCHEMA)
+    return rows.groupBy("station_id", "fold").applyInPandas(_search_task(cands, components, linear), SCORE_SCHEMA)
 
 
 def tuning_surface(scores: DataFrame) -> DataFrame:
     """Mean fit and validation r2 per station, component count and candidate, and their gap."""
-    return (scores.groupBy("station_id", "n_components", "candidate_id", "c", "epsilon")
+    return (scores.groupBy("station_id", "n_components", "candidate_id", "c", "epsilon", "gamma_factor")
             .agg(F.avg("train_r2").alias("mean_train_r2"), F.avg("val_r2").alias("mean_val_r2"))
             .withColumn("gap", F.col("mean_train_r2") - F.col("mean_val_r2")))
 
 
 def best_candidates(surface: DataFrame, grid: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """Highest mean validation r2 per station, ties to smaller keys; grid-edge flags for C and epsilon."""
-    order = [F.col("mean_val_r2").desc_nulls_last()] + [F.col(k).asc() for k in (extra_keys or [])] \
-        + [F.col("c").asc(), F.col("epsilon").asc()]
-    w = Window.partitionBy("station_id").orderBy(*order)
-    bounds = grid.agg(F.min("c").alias("c_min"), F.max("c").alias("c_max"),
-                      F.min("epsilon").alias("e_min"), F.max("epsilon").alias("e_max"))
+    """Highest mean validation r2 per station, ties to smaller keys; flags for winners at the edge of an axis.
+
+    A kernel width that was not searched has no edge.
+    """
+    keys, axes = extra_keys or [], {"c": "c_at_edge", "epsilon": "eps_at_edge", "gamma_factor": "gamma_at_edge"}
+    w = Window.partitionBy("station_id").orderBy(F.col("mean_val_r2").desc_nulls_last(), *keys, *axes)
+    bounds = grid.agg(*[f(a).alias(f"{a}_{n}") for a in axes for n, f in (("min", F.min), ("max", F.max))])
     best = surface.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+
+    def at_edge(a: str):
+        low, high = F.col(f"{a}_min"), F.col(f"{a}_max")
+        return (F.col(a) == low) | (F.col(a) == high) if a != "gamma_factor" else (low < high) & F.col(a).isin(low, high)
+
     return (best.crossJoin(F.broadcast(bounds))
-            .select("station_id", *(extra_keys or []), "c", "epsilon", F.col("mean_val_r2").alias("best_r2"),
-                    ((F.col("c") == F.col("c_min")) | (F.col("c") == F.col("c_max"))).alias("c_at_edge"),
-                    ((F.col("epsilon") == F.col("e_min")) | (F.col("epsilon") == F.col("e_max"))).alias("eps_at_edge")))
+            .select("station_id", *keys, "c", "epsilon", "gamma_factor", F.col("mean_val_r2").alias("best_r2"),
+                    *[at_edge(a).alias(flag) for a, flag in axes.items()]))
 
 
-def _holdout_task(components: int | None):
+def _holdout_task(components: int | None, linear: bool):
     def task(pdf: pd.DataFrame) -> pd.DataFrame:
         train = (pdf["role"] == "train").to_numpy()
         test = (pdf["role"] == "test").to_numpy()
@@ -257,10 +285,14 @@ def _holdout_task(components: int | None):
         if train.sum() < 2 or not test.any():
             return pd.DataFrame([], columns=cols)
         z, y, ym, ys = _design(pdf, components, train)
-        c, eps = float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0])
-        gamma = svr.scale_gamma(z[train])
-        model = svr.fit_kernel_svr(z[train], (y[train] - ym) / ys, c, eps, gamma)
-        pred = ym + ys * svr.predict_kernel(z[train][model.support], model.coef, model.intercept, gamma, z[test])
+        c, eps, factor = _params(pdf)
+        if linear:
+            w, b = svr.fit_linear_svr(z[train], (y[train] - ym) / ys, c, eps)
+            pred = ym + ys * (z[test] @ w + b)
+        else:
+            gamma = svr.scale_gamma(z[train]) * factor
+            model = svr.fit_kernel_svr(z[train], (y[train] - ym) / ys, c, eps, gamma)
+            pred = ym + ys * svr.predict_kernel(z[train][model.support], model.coef, model.intercept, gamma, z[test])
         return pd.DataFrame({"station_id": pdf["station_id"].to_numpy()[test], "date": pdf["date"].to_numpy()[test],
                              "fold": pdf["fold"].to_numpy()[test], "predicted": pred, "observed": y[test]})
     return task
@@ -268,14 +300,14 @@ def _holdout_task(components: int | None):
 
 def holdout_predictions(matrix: DataFrame, splits: DataFrame, params: DataFrame | None = None,
                         c: float = DEFAULT_C, epsilon: float = DEFAULT_EPSILON,
-                        components: int | None = None) -> DataFrame:
+                        components: int | None = None, linear: bool = False) -> DataFrame:
     """Fit on each station-fold's train rows and predict its test rows.
 
     ``splits`` holds (station_id, date, fold, role) with roles 'train' and 'test'.
     """
     rows = splits.join(matrix.select("station_id", "date", "target", "features"), ["station_id", "date"])
     rows = _with_params(rows, params, c, epsilon)
-    return rows.groupBy("station_id", "fold").applyInPandas(_holdout_task(components), PREDICTION_SCHEMA)
+    return rows.groupBy("station_id", "fold").applyInPandas(_holdout_task(components, linear), PREDICTION_SCHEMA)
 
 
 BACKTEST_SCHEMA = ("station_id string, date date, fold int, lead int, scenario string, "
@@ -296,8 +328,8 @@ def _backtest_task(components: int | None):
         if components:
             mean, comps, _ = svr.principal_components(z[train], components)
             z = (z - mean) @ comps.T
-        c, eps = float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0])
-        gamma = svr.scale_gamma(z[train])
+        c, eps, factor = _params(pdf)
+        gamma = svr.scale_gamma(z[train]) * factor
         model = svr.fit_kernel_svr(z[train], (y[train] - ym[0]) / ys[0], c, eps, gamma)
         keep = test | shifted
         pred = ym[0] + ys[0] * svr.predict_kernel(z[train][model.support], model.coef, model.intercept,
@@ -336,7 +368,7 @@ def _hidden_block_task(groups: int, size: int, lags: int):
         if train.sum() < 2 or not test.any():
             return pd.DataFrame([], columns=cols)
         x, y = _stack(pdf["features"]), pdf["target"].to_numpy(dtype=np.float64)
-        xm, xs, ym, ys, z, model = _fit_group(x[train], y[train], float(pdf["c"].iloc[0]), float(pdf["epsilon"].iloc[0]))
+        xm, xs, ym, ys, z, model = _fit_group(x[train], y[train], *_params(pdf))
         support, seen = z[model.support], (x[test] - xm) / xs
         apart = (seen**2).sum(1)[:, None] + (support**2).sum(1)[None, :] - 2 * seen @ support.T
 

@@ -5,16 +5,17 @@ and fits here; Spark distributes the tasks.  Two solvers:
 
 * :func:`fit_kernel_svr` -- epsilon-insensitive SVR with an RBF kernel, solved
   in the dual by sequential minimal optimisation with second-order working
-  set selection (Fan, Chen and Lin, 2005).  The kernel is computed in blocks of
+  set selection (Fan, Chen and Lin, 2005), from the coefficients of a near candidate if any.  The kernel is computed in blocks of
   rows as they are asked for and kept in a bounded cache.
 * :func:`fit_linear_svr` -- linear SVR with the intercept penalised like a
-  weight, solved by an interior-point method.
+  weight, solved by a primal-dual interior-point method.
 
 Also z-scoring with the population deviation and principal components.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +24,10 @@ import numpy as np
 KERNEL_TOL = 1e-3
 # Kernel rows computed at once, and memory for those kept.
 KERNEL_BLOCK_ROWS = 256
-KERNEL_CACHE_BYTES = 512 * 1024 * 1024
+KERNEL_CACHE_BYTES = 256 * 1024 * 1024
 # Relative duality gap at which the linear solver ends, and steps after which it gives up with an error.
-LINEAR_TOL = 1e-6
-LINEAR_STEPS = 500
+LINEAR_TOL = 1e-5
+LINEAR_STEPS = 100
 _TAU = 1e-12
 
 
@@ -44,29 +45,44 @@ def scale_gamma(z: np.ndarray) -> float:
     return 1.0 / (z.shape[1] * var) if var > 0 else 1.0
 
 
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T, 0.0)
+
+
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     """Kernel matrix ``exp(-gamma |a_i - b_j|^2)``."""
-    sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-    return np.exp(-gamma * np.maximum(sq, 0.0))
+    return np.exp(-gamma * squared_distances(a, b))
+
 
+class _Blocks:
+    """Rows of a square matrix, computed in blocks on demand; the oldest block makes room."""
 
-class _KernelRows:
-    """Rows of the training kernel, computed in blocks on demand; the oldest block makes room."""
+    def __init__(self, n: int, compute: Callable[[int], np.ndarray]):
+        self.n, self.compute = n, compute
+        self.held: dict[int, np.ndarray] = {}
+        self.limit = max(2, KERNEL_CACHE_BYTES // (8 * n * KERNEL_BLOCK_ROWS))
 
-    def __init__(self, x: np.ndarray, gamma: float):
-        self.x, self.gamma = x, gamma
-        self.n = x.shape[0]
-        self.blocks: dict[int, np.ndarray] = {}
-        self.limit = max(2, KERNEL_CACHE_BYTES // (8 * self.n * KERNEL_BLOCK_ROWS))
+    def block(self, number: int) -> np.ndarray:
+        if number not in self.held:
+            if len(self.held) >= self.limit:
+                self.held.pop(next(iter(self.held)))
+            self.held[number] = self.compute(number)
+        return self.held[number]
 
     def row(self, i: int) -> np.ndarray:
-        number, place = divmod(i, KERNEL_BLOCK_ROWS)
-        if number not in self.blocks:
-            if len(self.blocks) >= self.limit:
-                self.blocks.pop(next(iter(self.blocks)))
-            first = number * KERNEL_BLOCK_ROWS
-            self.blocks[number] = rbf(self.x[first:first + KERNEL_BLOCK_ROWS], self.x, self.gamma)
-        return self.blocks[number][place]
+        return self.block(i // KERNEL_BLOCK_ROWS)[i % KERNEL_BLOCK_ROWS]
+
+    def times(self, v: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.block(k) @ v for k in range(-(-self.n // KERNEL_BLOCK_ROWS))])
+
+
+def training_distances(x: np.ndarray) -> _Blocks:
+    """Squared distances between the training rows, from which the kernel of every gamma is made."""
+    return _Blocks(len(x), lambda number: squared_distances(x[number * KERNEL_BLOCK_ROWS:(number + 1) * KERNEL_BLOCK_ROWS], x))
+
+
+def training_kernel(distances: _Blocks, gamma: float) -> _Blocks:
+    return _Blocks(distances.n, lambda number: np.exp(-gamma * distances.block(number)))
 
 
 @dataclass
@@ -76,105 +92,58 @@ class KernelModel:
     intercept: float
     gamma: float
     objective: float
+    weights: np.ndarray    # the coefficient of every training row, zeros included
+    fitted: np.ndarray     # decision values of the training rows
 
 
 def fit_kernel_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, gamma: float,
-                   tol: float = KERNEL_TOL,
-                   kernel: _KernelRows | None = None) -> KernelModel:
+                   tol: float = KERNEL_TOL, kernel: _Blocks | None = None,
+                   start: np.ndarray | None = None) -> KernelModel:
     """Epsilon-SVR dual: min 0.5 b'Kb - y'b + eps |b|_1, sum b = 0, -C <= b <= C.
 
-    Written over 2n variables ``a`` in ``[0, C]`` with signs ``s`` (+1 for the
-    upper, -1 for the lower tube side) as in the usual SMO formulation.
+    Each step raises one coefficient and lowers another by as much as pays off, at most
+    to zero or to their bound.  ``start`` holds coefficients within the bounds that sum to
+    zero, such as those fitted with a near candidate.
     """
-    n = x.shape[0]
-    k = kernel or _KernelRows(x, gamma)
-    diag = np.ones(n)  # the RBF kernel has a unit diagonal
-    s = np.concatenate([np.ones(n), -np.ones(n)])
-    a = np.zeros(2 * n)
-    grad = np.concatenate([epsilon - y, epsilon + y])
-    idx = np.arange(2 * n)
-    qd = np.concatenate([diag, diag])
+    if not np.isfinite(y).all():
+        raise ValueError("the target has missing values")
+    k = kernel or training_kernel(training_distances(x), gamma)
+    b = np.zeros(len(y)) if start is None else start.copy()
+    lacks = y - k.times(b) if b.any() else y.astype(np.float64)  # what the model lacks, its intercept included
+
+    def gains(i):
+        """What raising and lowering coefficients costs or saves of the tube; impossible moves are infinite."""
+        return (np.where(b[i] < c, np.where(b[i] < 0, epsilon, -epsilon), -np.inf),
+                np.where(b[i] > -c, np.where(b[i] > 0, -epsilon, epsilon), np.inf))
+
+    up, down = gains(slice(None))
     while True:
-        sg = -s * grad
-        up = ((s > 0) & (a < c)) | ((s < 0) & (a > 0))
-        low = ((s > 0) & (a > 0)) | ((s < 0) & (a < c))
-        if not up.any() or not low.any():
-            break
-        i = int(idx[up][np.argmax(sg[up])])
-        gmax = sg[i]
-        gmin = sg[low].min()
-        if gmax - gmin < tol:
+        raising, lowering = lacks + up, lacks + down
+        i = int(raising.argmax())
+        if raising[i] - lowering.min() < tol:
             break
-        ki = k.row(i % n)
-        ki2 = np.concatenate([ki, ki])
-        # Second-order choice of j among violating lower-set variables.
-        b = gmax - sg
-        cand = low & (b > 0)
-        quad = qd[i] + qd - 2.0 * s[i] * s * (s[i] * s * ki2)
-        quad = np.where(quad > 0, quad, _TAU)
-        score = np.where(cand, -(b * b) / quad, np.inf)
-        j = int(np.argmin(score))
-        kj = k.row(j % n)
-        kj2 = np.concatenate([kj, kj])
-        qij = s[i] * s[j] * ki[j % n]
-        ai_old, aj_old = a[i], a[j]
-        if s[i] != s[j]:
-            q = qd[i] + qd[j] + 2.0 * qij
-            delta = (-grad[i] - grad[j]) / max(q, _TAU)
-            diff = a[i] - a[j]
-            a[i] += delta
-            a[j] += delta
-            if diff > 0:
-                if a[j] < 0:
-                    a[j] = 0.0
-                    a[i] = diff
-            elif a[i] < 0:
-                a[i] = 0.0
-                a[j] = -diff
-            if diff > 0:
-                if a[i] > c:
-                    a[i] = c
-                    a[j] = c - diff
-            elif a[j] > c:
-                a[j] = c
-                a[i] = c + diff
-        else:
-            q = qd[i] + qd[j] - 2.0 * qij
-            delta = (grad[i] - grad[j]) / max(q, _TAU)
-            total = a[i] + a[j]
-            a[i] -= delta
-            a[j] += delta
-            if total > c:
-                if a[i] > c:
-                    a[i] = c
-                    a[j] = total - c
-            elif a[j] < 0:
-                a[j] = 0.0
-                a[i] = total
-            if total > c:
-                if a[j] > c:
-                    a[j] = c
-                    a[i] = total - c
-            elif a[i] < 0:
-                a[i] = 0.0
-                a[j] = total
-        di, dj = a[i] - ai_old, a[j] - aj_old
-        grad += s * (s[i] * di * ki2 + s[j] * dj * kj2)
-    beta = a[:n] - a[n:]
-    # Intercept: mean over free variables, else the middle of the feasible range.
-    sg = s * grad
-    free = (a > 0) & (a < c)
+        ki = k.row(i)
+        # The partner that lowers the objective most; the kernel has a unit diagonal.
+        pays = np.maximum(raising[i] - lowering, 0.0)
+        curve = np.maximum(2.0 - 2.0 * ki, _TAU)
+        j = int((pays * pays / curve).argmax())
+        room_i, room_j = (-b[i] if b[i] < 0 else c - b[i]), (b[j] if b[j] > 0 else b[j] + c)
+        by = min(pays[j] / curve[j], room_i, room_j)
+        b[i] = (0.0 if b[i] < 0 else c) if by == room_i else b[i] + by
+        b[j] = (0.0 if b[j] > 0 else -c) if by == room_j else b[j] - by
+        lacks -= by * (ki - k.row(j))
+        for at in (i, j):
+            up[at], down[at] = gains(at)
+    # Intercept: mean over coefficients between zero and a bound, else the middle of the feasible range.
+    free = (b != 0) & (np.abs(b) < c)
     if free.any():
-        rho = float(sg[free].mean())
+        intercept = float((lacks - epsilon * np.sign(b))[free].mean())
     else:
-        ub_set = ((s > 0) & (a >= c)) | ((s < 0) & (a <= 0))
-        lb_set = ((s > 0) & (a <= 0)) | ((s < 0) & (a >= c))
-        ub = sg[lb_set].min() if lb_set.any() else np.inf
-        lb = sg[ub_set].max() if ub_set.any() else -np.inf
-        rho = float((ub + lb) / 2) if np.isfinite(ub) and np.isfinite(lb) else 0.0
-    support = np.flatnonzero(beta != 0)
-    objective = float(0.5 * (a * (grad + np.concatenate([epsilon - y, epsilon + y]))).sum())
-    return KernelModel(support, beta[support], -rho, gamma, objective)
+        ends = raising.max(), lowering.min()
+        intercept = float(sum(ends) / 2) if np.isfinite(ends).all() else 0.0
+    support = np.flatnonzero(b)
+    objective = float(epsilon * np.abs(b).sum() - 0.5 * b @ (lacks + y))
+    return KernelModel(support, b[support], intercept, gamma, objective, b, y - lacks + intercept)
 
 
 def predict_kernel(model_x: np.ndarray, coef: np.ndarray, intercept: float, gamma: float,
@@ -192,36 +161,51 @@ def fit_linear_svr(x: np.ndarray, y: np.ndarray, c: float, epsilon: float,
     """Linear SVR, epsilon-insensitive loss, intercept penalised as an extra weight.
 
     Minimises ``0.5 (|w|^2 + b^2) + C sum max(0, |y - w.x - b| - eps)``.  A row pulls the
-    weights up by ``up`` and down by ``down``, both between 0 and C; an interior-point
-    method keeps them inside while the barrier shrinks.  Each Newton step solves one
-    system as large as the number of features.  The duality gap bounds how far the
+    weights up by ``pull[0]`` and down by ``pull[1]``, both between 0 and C; each limit has a
+    multiplier of its own.  A primal-dual interior-point method moves all of them together,
+    towards a barrier that follows how far pulls and multipliers still are from their
+    optimum.  Each step solves one system as large as the number of features, first to see
+    how far it can go and then for the step itself.  The duality gap bounds how far the
     objective is from its optimum: the fit ends when that is ``tol`` of the objective.
     """
     xa = np.hstack([x, np.ones((len(x), 1))])
-    up, down = np.full((2, len(y)), c / 2)
-    barrier = c * max(float(np.abs(y).max(initial=0.0)), epsilon, 1.0)
+    sign = np.array([[1.0], [-1.0]])
+    pull = np.full((2, len(y)), c / 2)
+    at_zero = np.full((2, len(y)), max(float(np.abs(y).max(initial=0.0)), epsilon, 1.0))
+    at_limit = at_zero.copy()
+    w = np.zeros(xa.shape[1])
     for _ in range(LINEAR_STEPS):
-        w = xa.T @ (up - down)
-        residual = y - xa @ w
-        norm = 0.5 * float(w @ w)
-        primal = norm + c * float(np.maximum(np.abs(residual) - epsilon, 0).sum())
-        gap = primal + norm - float(y @ (up - down)) + epsilon * float(np.abs(up - down).sum())
+        residual, pulled = y - xa @ w, pull[0] - pull[1]
+        # The pulls add up to the weights, but for rounding errors that related features would multiply.
+        owed = xa.T @ pulled - w
+        primal = 0.5 * float(w @ w) + c * float(np.maximum(np.abs(residual) - epsilon, 0).sum())
+        gap = primal + 0.5 * float((w + owed) @ (w + owed)) - float(y @ pulled) + epsilon * float(np.abs(pulled).sum())
         if gap <= tol * primal:
             return w[:-1], float(w[-1])
-        slope_up = residual - epsilon + barrier / up - barrier / (c - up)
-        slope_down = -residual - epsilon + barrier / down - barrier / (c - down)
-        give_up = 1 / (barrier / up**2 + barrier / (c - up)**2)
-        give_down = 1 / (barrier / down**2 + barrier / (c - down)**2)
-        free = give_up * slope_up - give_down * slope_down
-        give = give_up + give_down
-        change = np.linalg.solve(np.eye(xa.shape[1]) + xa.T @ (give[:, None] * xa), xa.T @ free)
-        moved = xa @ change
-        by_up, by_down = give_up * (slope_up - moved), give_down * (slope_down + moved)
-        room = max(float(np.max(np.where(by > 0, by / (c - at), -by / at))) for at, by in ((up, by_up), (down, by_down)))
-        step = min(1.0, 0.95 / max(room, 1e-300))
-        up, down = up + step * by_up, down + step * by_down
-        if step > 0.3:
-            barrier *= 0.3
+        room = c - pull
+        give = 1 / (at_zero / pull + at_limit / room)
+        system = np.eye(xa.shape[1]) + xa.T @ (give.sum(0)[:, None] * xa)
+
+        def moves(barrier, zero_term=0.0, limit_term=0.0):
+            to_zero, to_limit = (barrier - zero_term) / pull, (barrier - limit_term) / room
+            slope = sign * residual - epsilon + to_zero - to_limit
+            change = np.linalg.solve(system, xa.T @ (give * slope * sign).sum(0) + owed)
+            by = give * (slope - sign * (xa @ change))
+            return change, by, to_zero - at_zero - at_zero / pull * by, to_limit - at_limit + at_limit / room * by
+
+        def longest(by, by_zero, by_limit):
+            """How far all values can go and stay positive."""
+            return 1 / max(1.0, *(float((-b / v).max()) for v, b in ((pull, by), (room, -by), (at_zero, by_zero), (at_limit, by_limit))))
+
+        apart = float((pull * at_zero + room * at_limit).mean()) / 2
+        change, by, by_zero, by_limit = moves(0.0)
+        ahead = longest(by, by_zero, by_limit)
+        after = float(((pull + ahead * by) * (at_zero + ahead * by_zero) + (room - ahead * by) * (at_limit + ahead * by_limit)).mean()) / 2
+        # A barrier far below the measured gap would only add rounding errors.
+        barrier = max(apart * (after / apart)**3, 0.1 * gap / pull.size)
+        change, by, by_zero, by_limit = moves(barrier, by * by_zero, -by * by_limit)
+        step = 0.995 * longest(by, by_zero, by_limit)
+        w, pull, at_zero, at_limit = w + step * change, pull + step * by, at_zero + step * by_zero, at_limit + step * by_limit
     raise ArithmeticError(f"the linear fit of {len(y)} rows did not reach its tolerance")
 
 

@@ -77,10 +77,12 @@ def search_scores(spark: SparkSession, root: str, components: tuple[int, ...] =
                        lambda: fold_scores(fe.feature_matrix(spark, root), components))
 
 
-def fold_scores(matrix: DataFrame, components: tuple[int, ...] = ()) -> DataFrame:
+def fold_scores(matrix: DataFrame, components: tuple[int, ...] = (), grid: DataFrame | None = None,
+                linear: bool = False) -> DataFrame:
     """Fit and validation r2 of every candidate on the inner split of every walk-forward fold."""
     inner = splits.inner_validation_split(outer_splits(matrix), VALIDATION_SIZE, INNER_GAP)
-    return models.fold_scores(matrix, inner, models.parameter_grid(matrix.sparkSession), list(components) or None)
+    grid = grid or models.parameter_grid(matrix.sparkSession)
+    return models.fold_scores(matrix, inner, grid, list(components) or None, linear)
 
 
 def tuning_surface(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,7 @@ def tuning_surface(spark: SparkSession, root: str) -> DataFrame:
 def nested_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Best (C, epsilon) per station by mean validation r2, with grid-edge flags."""
     surface = models.tuning_surface(search_scores(spark, root))
-    return models.best_candidates(surface, models.parameter_grid(spark))
+    return models.best_candidates(surface, models.parameter_grid(spark)).drop("gamma_factor", "gamma_at_edge")
 
 
 def nested_grid_search_pca(spark: SparkSession, root: str,

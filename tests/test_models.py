@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from hydroframe.functions.feature_names import feature_names, feature_position
 from hydroframe.operators import models, svr
 
 
@@ -126,3 +127,74 @@ def test_scenario_backtest_fits_once_per_fold(spark):
     m = svr.fit_kernel_svr(z[:29], (y[:29] - y_m[0]) / y_s[0], 1.0, 0.01, g)
     direct = y_m[0] + y_s[0] * svr.predict_kernel(z[:29][m.support], m.coef, m.intercept, g, z[30:31])
     assert math.isclose(lead0.loc[(base + dt.timedelta(days=30), 0)], direct[0], rel_tol=1e-9)
+
+
+def _related(n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled rows of 720 features that are nearly copies of each other, like blocks of one season."""
+    rng = np.random.default_rng(seed)
+    season = np.stack([np.sin(np.arange(n) / 58 + i) + np.cumsum(rng.normal(size=n)) / n**0.5 for i in range(4)], 1)
+    x = np.concatenate([np.roll(season, 10 * k, 0) * (1 + 0.05 * s) for k in range(36) for s in range(5)], 1)
+    x += rng.normal(scale=0.01, size=x.shape)
+    y = x[:, :8].sum(1) + 0.3 * np.abs(rng.normal(size=n))**3
+    return (x - x.mean(0)) / x.std(0), (y - y.mean()) / y.std()
+
+
+@pytest.mark.parametrize(("c", "eps"), [(1.0, 0.01), (100.0, 0.0)])
+def test_linear_svr_of_strongly_related_features(c, eps):
+    x, y = _related(1204)
+    w, b = svr.fit_linear_svr(x, y, c, eps)
+    residual = y - x @ w - b
+    primal = 0.5 * (w @ w + b * b) + c * np.maximum(np.abs(residual) - eps, 0).sum()
+    # No pull within its limits gives a dual value above the primal one; this one comes close to it.
+    tight = svr.fit_linear_svr(x, y, c, eps, tol=2e-6)
+    best = 0.5 * (tight[0] @ tight[0] + tight[1]**2) + c * np.maximum(np.abs(y - x @ tight[0] - tight[1]) - eps, 0).sum()
+    assert best * (1 - 1e-5) <= primal <= best * (1 + 1e-4)
+
+
+def test_warm_start_reaches_the_same_optimum():
+    x, y = _problem(300, 20)
+    gamma = svr.scale_gamma(x)
+    cold = svr.fit_kernel_svr(x, y, 2.0, 0.01, gamma, tol=1e-7)
+    warm = svr.fit_kernel_svr(x, y, 2.0, 0.01, gamma, tol=1e-7, start=2 * svr.fit_kernel_svr(x, y, 1.0, 0.1, gamma).weights)
+    assert math.isclose(cold.objective, warm.objective, rel_tol=1e-8)
+    assert np.allclose(cold.fitted, warm.fitted, atol=1e-5)
+    assert np.allclose(svr.predict_kernel(x[cold.support], cold.coef, cold.intercept, gamma, x), cold.fitted)
+    with pytest.raises(ValueError, match="missing"):
+        svr.fit_kernel_svr(x, np.where(y == y[3], np.nan, y), 1.0, 0.1, gamma)
+
+
+@pytest.mark.parametrize("linear", [False, True])
+def test_search_scores_every_candidate_and_flags_edges(spark, linear):
+    x, y = _problem(70, 3)
+    base = dt.date(2000, 1, 1)
+    rows = [("s", base + dt.timedelta(days=i), float(y[i]), [float(v) for v in x[i]], 0, "fit" if i < 50 else "validate") for i in range(70)]
+    matrix = spark.createDataFrame(rows, "station_id string, date date, target double, features array<double>, fold int, role string")
+    grid = models.parameter_grid(spark, (0.1, 1.0, 5.0), (0.1, 0.01), (1.0,) if linear else (0.3, 1.0, 4.0))
+    scores = models.fold_scores(matrix.drop("fold", "role"), matrix.select("station_id", "date", "fold", "role"), grid, linear=linear)
+    (xm, xs), (ym, ys) = svr.zscore_params(x[:50]), svr.zscore_params(y[:50, None])
+    z, found, expected = (x - xm) / xs, {}, {}
+    for r in scores.collect():
+        found[r.c, r.epsilon, r.gamma_factor] = r.val_r2
+        if linear:
+            w, b = svr.fit_linear_svr(z[:50], (y[:50] - ym) / ys, r.c, r.epsilon)
+            seen = z[50:] @ w + b
+        else:
+            gamma = svr.scale_gamma(z[:50]) * r.gamma_factor
+            m = svr.fit_kernel_svr(z[:50], (y[:50] - ym) / ys, r.c, r.epsilon, gamma)
+            seen = svr.predict_kernel(z[:50][m.support], m.coef, m.intercept, gamma, z[50:])
+        expected[r.c, r.epsilon, r.gamma_factor] = svr.r2_score(y[50:], ym + ys * seen)
+    assert found.keys() == expected.keys() and len(found) == grid.count()
+    assert all(math.isclose(found[k], expected[k], abs_tol=2e-3) for k in found)
+    best = models.best_candidates(models.tuning_surface(scores), grid).first()
+    assert found[best.c, best.epsilon, best.gamma_factor] == best.best_r2 == max(found.values())
+    assert best.c_at_edge == (best.c != 1.0) and best.eps_at_edge
+    assert best.gamma_at_edge == (not linear and best.gamma_factor != 1.0)
+
+
+def test_feature_names_and_positions():
+    names = feature_names(["T", "P25"], 3)
+    assert names == ["T_-2", "T_-1", "T_0", "P25_-2", "P25_-1", "P25_0"]
+    assert [feature_position(n, ["T", "P25"], 3) for n in names] == list(range(6))
+    for wrong in ("T_-3", "T_1", "S_0", "T_-01", "T_+0"):
+        with pytest.raises(ValueError):
+            feature_position(wrong, ["T", "P25"], 3)
