@@ -29,17 +29,22 @@ STORE_SETTING = "spark.hydroframe.store"
 FOLDER = "by_"
 
 
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and time of change of every data file of a table, or of the one file it is."""
+    if not folder_exists(spark, path):
+        return []
+    folder, found = spark._jvm.org.apache.hadoop.fs.Path(path), []
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return found
+
+
 def input_files(spark: SparkSession, root: str) -> list[str]:
-    """Path, size and time of change of every file of the input tables under ``root``."""
-    found = []
-    for name in schemas.TABLES:
-        if folder_exists(spark, table_path(root, name)):
-            folder = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-            files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
-            while files.hasNext():
-                file = files.next()
-                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return sorted(found)
+    """All files of the input tables under ``root``."""
+    return sorted(file for name in schemas.TABLES for file in table_files(spark, table_path(root, name)))
 
 
 def store_path(spark: SparkSession, root: str, name: str) -> str:
