@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import ascii_lower, free_name, small_side
+from hydroframe.llm.common import ascii_lower, free_name, numbered, small_side
 from hydroframe.session import scratch_path
 
 #: ASCII characters that end a word once A-Z are lower-cased: all but digits and letters.
@@ -56,7 +56,8 @@ def _occurrences(words: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      window: int = 13, one_in: int = 20, windows_at_once: int = 500_000) -> DataFrame:
+                      window: int = 13, one_in: int = 20, windows_at_once: int = 500_000,
+                      place: str | None = None) -> DataFrame:
     """Count for every row of ``docs`` the words that lie in a window of some item.
 
     ``items`` has ``item_id`` and ``text``.  Words are runs of digits, letters and
@@ -69,11 +70,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     with more, the corpus is searched once for each such block.
 
     Returns one row per input row: the id, ``n_words``, ``n_hit``, ``item_ids``
-    (sorted as strings), ``contaminated`` and ``position`` (its place in the input).
+    (sorted as strings), ``contaminated`` and ``position`` (what tells the row
+    apart: the column ``place``, if ``docs`` has one).
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "benchmark-windows")
-    words = docs.select(F.monotonically_increasing_id().alias("position"), F.col(id_column).alias("id"),
+    place = place or free_name(docs, "position")
+    docs = docs if place in docs.columns else numbered(docs, place)
+    words = docs.select(F.col(place).alias("position"), F.col(id_column).alias("id"),
                         words_of(F.col(text_column)).alias("words"))
     _windows(items.select("item_id", words_of(F.col("text")).alias("words")), window).write.parquet(f"{folder}/all")
     windows = spark.read.parquet(f"{folder}/all")
@@ -104,11 +108,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     spark = docs.sparkSession
     folder = scratch_path(spark, "contaminated")
     place = free_name(docs, "position")
-    (benchmark_overlap(docs, items, id_column, text_column).where("contaminated")
+    rows = numbered(docs, place)
+    (benchmark_overlap(rows, items, id_column, text_column, place=place).where("contaminated")
      .select(F.col("position").alias(place)).write.parquet(folder))
-    return (docs.withColumn(place, F.monotonically_increasing_id())
-            .join(small_side(spark.read.parquet(folder)), place, "left_anti")
-            .select(*[docs[c] for c in docs.columns]))
+    return (rows.join(small_side(spark.read.parquet(folder)), place, "left_anti")
+            .select(*[rows[c] for c in docs.columns]))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

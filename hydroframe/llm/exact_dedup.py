@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import ascii_lower, free_name, small_side
+from hydroframe.llm.common import ascii_lower, free_name, numbered, small_side
 from hydroframe.session import scratch_path
 
 #: State on disk; each task closes its store when done, so that open stores don't pile up on a machine.
@@ -66,22 +66,24 @@ def _write_repeated_digests(keys: DataFrame, folder: str, files_per_batch: int)
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       digest: Callable[[Column], Column] = sha256_hex,
-                      files_per_batch: int = 100_000) -> DataFrame:
+                      files_per_batch: int = 100_000, place: str | None = None) -> DataFrame:
     """Assign every row of ``docs`` to its class of equal texts.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty.
     The row with the largest id stays; a null id is smaller than any other, and
-    of rows that repeat the largest id exactly one stays.  ``docs`` must give its
-    rows in the same order when read again, as files and checkpoints do.
+    of rows that repeat the largest id exactly one stays.  ``place`` names a column
+    that tells rows apart, if ``docs`` has one.
 
     Returns one row per input row: the id, ``keep_id``, ``group_size``, ``kept``,
-    ``text_digest`` and ``position`` (the row's place in the input).  An empty
+    ``text_digest`` and ``position`` (what tells the row apart).  An empty
     input gives an empty result; other columns of ``docs`` are not looked at.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "exact-dedup")
+    place = place or free_name(docs, "position")
+    docs = docs if place in docs.columns else numbered(docs, place)
     rows = docs.select(F.col(id_column).alias("id"), ascii_lower(F.col(text_column)).alias("content"),
-                       F.monotonically_increasing_id().alias("position"))
+                       F.col(place).alias("position"))
     rows = rows.select("id", F.coalesce("id", F.lit(LOWEST_ID)).alias("order_id"), "position", "content",
                        digest(F.col("content")).alias("digest"))
     rows.drop("content").write.parquet(f"{folder}/keys")
@@ -116,11 +118,11 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     folder = scratch_path(spark, "exact-dedup-dropped")
     place = free_name(docs, "position")
-    (duplicate_classes(docs, id_column, text_column).where(~F.col("kept"))
+    rows = numbered(docs, place)
+    (duplicate_classes(rows, id_column, text_column, place=place).where(~F.col("kept"))
      .select(F.col("position").alias(place)).write.parquet(folder))
     dropped = small_side(spark.read.parquet(folder))
-    return (docs.withColumn(place, F.monotonically_increasing_id())
-            .join(dropped, place, "left_anti").select(*[docs[c] for c in docs.columns]))
+    return rows.join(dropped, place, "left_anti").select(*[rows[c] for c in docs.columns])
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import small_side
+from hydroframe.llm.common import PLACE, free_name, numbered, small_side
 from hydroframe.session import scratch_path
 
 #: The form of each kind of value; that of an address begins at its @.
@@ -124,8 +124,15 @@ def revealing_words(meetings: DataFrame, texts: Column, docs: DataFrame, least_s
     (near.join(having, "word").join(values, "value")
      .where(strength(F.least("with_word", "with_value")) >= least_strength).write.parquet(f"{folder}/possible"))
     possible = spark.read.parquet(f"{folder}/possible")
-    (held_words.join(small_side(possible.select("value", "word")), "word")
-     .join(meetings.select("position", "value"), ["position", "value"]).write.parquet(f"{folder}/held"))
+    # A document's values come first, so that its words meet only those that may reveal one of them.
+    wanted = possible.groupBy("value").agg(F.collect_set("word").alias("candidates"))
+    (meetings.select("position", "value").join(wanted, "value")
+     .groupBy("position").agg(F.collect_list(F.struct("value", "candidates")).alias("values")).write.parquet(f"{folder}/asked"))
+    words = F.array_distinct(F.split(F.lower(texts), r"[^\p{L}]+"))
+    both = F.transform("values", lambda v: F.struct(v["value"].alias("value"), F.array_intersect("words", v["candidates"]).alias("words")))
+    (docs.join(small_side(spark.read.parquet(f"{folder}/asked")), "position").select("position", "values", words.alias("words"))
+     .select("position", F.explode(both).alias("both")).select("position", "both.value", F.explode("both.words").alias("word"))
+     .write.parquet(f"{folder}/held"))
     held = spark.read.parquet(f"{folder}/held")
     strengths = (held.groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).join(possible, ["value", "word"])
                  .select("value", "word", strength(F.col("both")).alias("strength")))
@@ -168,10 +175,11 @@ def remove_private_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "private-values")
-    rows = docs.select(F.monotonically_increasing_id().alias("position"), F.col(id_column).alias("id"),
+    place = free_name(docs, "position")
+    rows = numbered(docs, place).select(F.col(place).alias("position"), F.col(id_column).alias("id"),
                        F.col(text_column).alias("text"))
     (rows.select("position", "text")
-     .mapInPandas(_meetings, "position long, value string, passage long, words array<string>")
+     .mapInPandas(_meetings, f"position {PLACE}, value string, passage long, words array<string>")
      .write.parquet(f"{folder}/meetings"))
     meetings = spark.read.parquet(f"{folder}/meetings")
 

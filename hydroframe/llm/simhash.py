@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.llm.common import free_name, small_side
+from hydroframe.llm.common import free_name, numbered, small_side
 from hydroframe.llm.components import components
 from hydroframe.session import scratch_path
 
@@ -229,25 +229,28 @@ def close_links(distinct: DataFrame, max_bits: int = 4, shard_size: int = 30_000
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+                           shingle_words: int = 4, max_bits: int = 4, place: str | None = None) -> DataFrame:
     """Fingerprint every row of ``docs`` and find the group that links connect it to.
 
     Null texts and texts without words have fingerprint zero, which is linked
     like any other.  Rows with equal fingerprints are always in one group.  Other
     columns of ``docs`` are not looked at, and an empty input gives no rows.
+    ``place`` names a column that tells rows apart, if ``docs`` has one.
 
     Returns one row per input row: the id, ``fingerprint`` (long),
     ``component_id`` (the group's smallest id; null only if it has none),
-    ``component`` (a fingerprint that names the group) and ``position`` (the
-    row's place in the input).
+    ``component`` (a fingerprint that names the group) and ``position`` (what
+    tells the row apart).
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "simhash")
+    place = place or free_name(docs, "position")
+    docs = docs if place in docs.columns else numbered(docs, place)
 
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    (docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("position"),
+    (docs.select(F.col(id_column).alias("id"), F.col(place).alias("position"),
                  F.pandas_udf(compute, "long")(F.col(text_column)).alias("fingerprint"))
      .write.parquet(f"{folder}/fingerprints"))
     prints = spark.read.parquet(f"{folder}/fingerprints")
@@ -268,16 +271,16 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """The rows of ``docs`` without near duplicates: of each group the one with the smallest id."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "simhash-dropped")
-    near_duplicate_classes(docs, id_column, text_column, shingle_words, max_bits).write.parquet(f"{folder}/classes")
+    place = free_name(docs, "position")
+    rows = numbered(docs, place)
+    near_duplicate_classes(rows, id_column, text_column, shingle_words, max_bits, place).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     order = F.coalesce(F.col(id_column), F.lit(2**63 - 1))
     stays = classes.groupBy("component").agg(F.min_by("position", order).alias("stays"))
-    place = free_name(docs, "position")
     (classes.join(stays, "component").where("position <> stays").select(F.col("position").alias(place))
      .write.parquet(f"{folder}/dropped"))
     dropped = small_side(spark.read.parquet(f"{folder}/dropped"))
-    return (docs.withColumn(place, F.monotonically_increasing_id())
-            .join(dropped, place, "left_anti").select(*[docs[c] for c in docs.columns]))
+    return rows.join(dropped, place, "left_anti").select(*[rows[c] for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

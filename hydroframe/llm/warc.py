@@ -38,7 +38,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from hydroframe.llm.common import small_side
+from hydroframe.llm.common import free_name, numbered, small_side
 from hydroframe.session import scratch_path
 
 RECORD = """record_type string, record_id string, target_uri string, payload_digest string,
@@ -294,8 +294,9 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_col
     register(spark)
     folder = scratch_path(spark, "repeated-payloads")
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("target_uri"), payload.alias("payload"),
-                        F.sha2(payload, 256).alias("digest"), F.monotonically_increasing_id().alias("position"))
+    place = free_name(pages, "position")
+    rows = numbered(pages, place).select(F.col(id_column).alias("id"), F.col(url_column).alias("target_uri"), payload.alias("payload"),
+                        F.sha2(payload, 256).alias("digest"), F.col(place).alias("position"))
     order = F.coalesce("id", F.lit(2**63 - 1))
     (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
      .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"), F.min_by("position", order).alias("first"))

@@ -111,3 +111,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**dict.fromkeys(range(201), 0), **dict.fromkeys(range(1000, 1300), 1000)}
     assert len(found) == 501
+
+
+def test_rows_keep_their_identity_when_cores_change(spark, tmp_path):
+    # Files are dealt to tasks by the number of cores, which may change between two reads of one query.
+    texts = [(i, f"text {i % 90} {'w' * (i % 7)}") for i in range(400)]
+    documents(spark, texts).repartition(12).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for rows in (docs, docs.where("doc_id >= 0")):
+        kept = exact_dedup.drop_duplicates(rows)
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        try:
+            found = [r.text for r in kept.collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert sorted(found) == sorted({text for _, text in texts})
