@@ -198,3 +198,14 @@ def test_feature_names_and_positions():
     for wrong in ("T_-3", "T_1", "S_0", "T_-01", "T_+0"):
         with pytest.raises(ValueError):
             feature_position(wrong, ["T", "P25"], 3)
+
+
+def test_a_long_record_computes_each_part_of_its_kernel_once(monkeypatch):
+    x, y = _problem(n=600)
+    gamma, calls, distances = svr.scale_gamma(x), [], svr.squared_distances
+    whole = svr.fit_kernel_svr(x, y, 1.0, 0.01, gamma, tol=1e-5)
+    monkeypatch.setattr(svr, "KERNEL_CACHE_BYTES", 700_000)  # room for one of three parts
+    monkeypatch.setattr(svr, "squared_distances", lambda a, b: calls.append(len(a)) or distances(a, b))
+    filed = svr.fit_kernel_svr(x, y, 1.0, 0.01, gamma, tol=1e-5)
+    assert sorted(calls) == [88, 256, 256]
+    assert math.isclose(whole.objective, filed.objective, rel_tol=1e-6)
