@@ -29,7 +29,7 @@ def test_features_are_not_shuffled(spark, rolled):
     try:
         matrix = series.feature_matrix(rolled, 10, 3)
         folds = splits.expanding_splits(matrix, 2, 20, 10)
-        made = [models.standardize(matrix, folds), models.fit_linear_models(matrix),
+        made = [models.standardize(matrix, folds), models.pca_features(matrix, folds, 2), models.fit_linear_models(matrix),
                 models.holdout_predictions(matrix, folds)]
         for df in made:
             shuffles = shuffled_columns(df)
