@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from hydroframe.operators import models, series, splits
+from hydroframe.operators import models, series, splits, substitution
 from hydroframe.schemas import DAILY_COLUMNS
 
 
@@ -25,15 +25,17 @@ def shuffled_columns(df):
 
 
 def test_features_are_not_shuffled(spark, rolled):
+    scenarios = rolled.selectExpr("station_id", "dayofyear(date) AS doy", "'normal' AS scenario", *DAILY_COLUMNS)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         matrix = series.feature_matrix(rolled, 10, 3)
         folds = splits.expanding_splits(matrix, 2, 20, 10)
         made = [models.standardize(matrix, folds), models.pca_features(matrix, folds, 2), models.fit_linear_models(matrix),
-                models.holdout_predictions(matrix, folds)]
+                models.holdout_predictions(matrix, folds), substitution.substitute_climatology(matrix, scenarios, 10, 3, leads=(1, 2))]
         for df in made:
             shuffles = shuffled_columns(df)
             assert shuffles and not any(re.search("features|_own|_blocks#.*target", columns) for columns in shuffles), shuffles
         assert made[0].count() == folds.count() > 0
+        assert made[4].count() > 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
