@@ -111,8 +111,9 @@ def revealing_words(meetings: DataFrame, texts: Column, docs: DataFrame, least_s
      .where(F.col("passages") >= least_passages).select("value", "word").write.parquet(f"{folder}/near"))
     near = spark.read.parquet(f"{folder}/near")
     held_words = docs.select("position", F.explode(F.array_distinct(F.split(F.lower(texts), r"[^\p{L}]+"))).alias("word"))
-    having = (held_words.select("word").join(small_side(near.select("word").distinct()), "word")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
+    # Counted before the join, a word is one row in it however many documents hold it.
+    having = (held_words.groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+              .join(small_side(near.select("word").distinct()), "word"))
     values = meetings.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     total = docs.count()
 
