@@ -51,11 +51,16 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, catchments_path: st
 
 
 def start(spark: SparkSession, landing: str, store: str, checkpoint: str, catchments_path: str,
-          readings_path: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Consume every grid file now in ``landing`` in arrival order, then stop."""
-    stream = (spark.readStream.schema(WEATHER_GRID)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    return (stream.writeStream
+          readings_path: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Consume every grid file now in ``landing`` in arrival order, then stop.
+
+    They make one batch unless ``files_per_batch`` limits it.  Each batch reads the log of those
+    before it, so batches should follow deliveries and not the files these consist of.
+    """
+    source = spark.readStream.schema(WEATHER_GRID)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    return (source.parquet(landing).writeStream
             .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, store, catchments_path, readings_path))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
