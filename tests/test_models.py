@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hydroframe.functions.feature_names import feature_names, feature_position
@@ -209,3 +210,16 @@ def test_a_long_record_computes_each_part_of_its_kernel_once(monkeypatch):
     filed = svr.fit_kernel_svr(x, y, 1.0, 0.01, gamma, tol=1e-5)
     assert sorted(calls) == [88, 256, 256]
     assert math.isclose(whole.objective, filed.objective, rel_tol=1e-6)
+
+
+def test_kernels_of_longer_records_take_single_precision_and_the_fit_reuses_them(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(svr.DOUBLE_ROWS + 10, 6))
+    y = x[:, 0] + np.sin(x[:, 1])
+    kernel = svr.training_kernel(svr.training_distances(x), 0.1)
+    assert kernel.row(3).dtype == np.float32
+    assert np.allclose(kernel.row(3), svr.rbf(x[3:4], x, 0.1)[0], atol=1e-6)
+
+    monkeypatch.setattr(svr, "predict_kernel", None)  # the fit already knows what it says of its own rows
+    rows = pd.DataFrame({"station_id": "A", "features": list(x[:60]), "target": y[:60], "c": 1.0, "epsilon": 0.01, "gamma_factor": 1.0})
+    assert models._fit_rbf_task(rows)["train_r2"].iloc[0] > 0.9
