@@ -39,3 +39,8 @@ def test_features_are_not_shuffled(spark, rolled):
         assert made[4].count() > 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stations_are_dealt_out_in_several_parts_to_a_core(spark):
+    rows = spark.createDataFrame([(str(i),) for i in range(50)], "station_id string")
+    assert series.by_station(rows).rdd.getNumPartitions() >= 8 * spark.sparkContext.defaultParallelism
