@@ -223,3 +223,24 @@ def test_kernels_of_longer_records_take_single_precision_and_the_fit_reuses_them
     monkeypatch.setattr(svr, "predict_kernel", None)  # the fit already knows what it says of its own rows
     rows = pd.DataFrame({"station_id": "A", "features": list(x[:60]), "target": y[:60], "c": 1.0, "epsilon": 0.01, "gamma_factor": 1.0})
     assert models._fit_rbf_task(rows)["train_r2"].iloc[0] > 0.9
+
+
+def test_each_fit_of_a_search_begins_from_the_nearest_candidate_before(monkeypatch):
+    x, y = _problem(200, 5)
+    fit, begun = svr.fit_kernel_svr, []
+
+    def watched(zf, zy, c, epsilon, gamma, kernel=None, start=None):
+        model = fit(zf, zy, c, epsilon, gamma, kernel=kernel, start=start)
+        begun.append((c, epsilon, start, model.weights))
+        return model
+
+    monkeypatch.setattr(svr, "fit_kernel_svr", watched)
+    grid = [(0, 0.1, 0.001, 1.0), (1, 0.1, 0.01, 1.0), (2, 0.2, 0.001, 1.0), (3, 0.2, 0.01, 1.0)]
+    scores = list(models._radial_scores(x, y, x[:50], grid))
+    assert sorted(candidate for candidate, _, _ in scores) == grid
+    weights = {(c, epsilon): own for c, epsilon, _, own in begun}
+    starts = {(c, epsilon): start for c, epsilon, start, _ in begun}
+    assert starts[0.1, 0.001] is None
+    np.testing.assert_array_equal(starts[0.1, 0.01], weights[0.1, 0.001])
+    np.testing.assert_allclose(starts[0.2, 0.001], 2 * weights[0.1, 0.001])
+    np.testing.assert_array_equal(starts[0.2, 0.01], weights[0.2, 0.001])
