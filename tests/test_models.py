@@ -244,3 +244,15 @@ def test_each_fit_of_a_search_begins_from_the_nearest_candidate_before(monkeypat
     np.testing.assert_array_equal(starts[0.1, 0.01], weights[0.1, 0.001])
     np.testing.assert_allclose(starts[0.2, 0.001], 2 * weights[0.1, 0.001])
     np.testing.assert_array_equal(starts[0.2, 0.01], weights[0.2, 0.001])
+
+
+def test_long_models_predict_in_single_precision(monkeypatch):
+    x, _ = _problem(60, 5)
+    coef = np.linspace(-1, 1, 60)
+    exact = svr.predict_kernel(x, coef, 0.5, 0.2, x)
+    np.testing.assert_allclose(exact, svr.rbf(x, x, 0.2) @ coef + 0.5, rtol=1e-12)
+    monkeypatch.setattr(svr, "DOUBLE_ROWS", 10)
+    kernel, kinds = svr.rbf, set()
+    monkeypatch.setattr(svr, "rbf", lambda a, b, gamma: kinds.add((a.dtype.name, b.dtype.name)) or kernel(a, b, gamma))
+    np.testing.assert_allclose(svr.predict_kernel(x, coef, 0.5, 0.2, x), exact, atol=1e-5)
+    assert kinds == {("float32", "float32")}
