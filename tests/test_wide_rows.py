@@ -44,3 +44,17 @@ def test_features_are_not_shuffled(spark, rolled):
 def test_stations_are_dealt_out_in_several_parts_to_a_core(spark):
     rows = spark.createDataFrame([(str(i),) for i in range(50)], "station_id string")
     assert series.by_station(rows).rdd.getNumPartitions() >= 8 * spark.sparkContext.defaultParallelism
+
+
+def test_packed_matrix_gives_the_same_fits_from_smaller_rows(spark, rolled):
+    packed, whole = models.PackedMatrix(series.packed_matrix(rolled, 10, 3), 10, 3), series.feature_matrix(rolled, 10, 3)
+    folds = splits.expanding_splits(packed.dates(), 2, 20, 10)
+    grid = models.parameter_grid(spark, [1.0], [0.1])
+    inner = splits.inner_validation_split(folds, 10, 5)
+    for fit in (models.fit_rbf_models, models.fit_linear_models, lambda m: models.holdout_predictions(m, folds),
+                lambda m: models.fold_scores(m, inner, grid)):
+        small, large = (sorted(map(str, fit(m).collect())) for m in (packed, whole))
+        assert small == large and small
+    assert not any("features" in columns for columns in shuffled_columns(models.holdout_predictions(packed, folds)))
+    one = packed.of(spark.createDataFrame([("a",)], "station_id string"))
+    assert {r.station_id for r in models.fit_rbf_models(one).collect()} == {"a"}
